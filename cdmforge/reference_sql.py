@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) of the jobs whose result plain SQL can state.
+
+Each statement reads the raw tables registered as views under their own names and is kept
+beside the job it describes; this module only gathers them by job name for the tests.
+"""
+
+from __future__ import annotations
+
+REFERENCE_SQL: dict[str, str] = {}
