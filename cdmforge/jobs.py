@@ -22,20 +22,32 @@ from cdmforge.sources.store import fresh_root
 from cdmforge.streaming.labs import stream_stage_labs as _stream_stage_labs
 from cdmforge.streaming.tests import stream_test_measurements as _stream_test_measurements
 
+# Tables several CDM tables are built from; jobs that build many tables store these once.
+HUBS = frozenset({"person", "visit_occurrence", "stage_diagnoses", "stage_procedures",
+                  "correct_test_codes"})
+
 PREVIEW_ORDER = ["person_id", "measurement_datetime", "measurement_concept_id",
                  "value_source_value", "measurement_source_value", "value_as_concept_id",
                  "visit_occurrence_id"]
 
 
 def open_release(spark: SparkSession, feeds_dir: str, label: str = "release",
-                 params: ReleaseParams | None = None) -> Release:
-    """A release over ``feeds_dir`` in a fresh folder of the shared working area."""
-    return Release(spark, feeds_dir, fresh_root(spark, label), params)
+                 params: ReleaseParams | None = None, store: set[str] | None = None) -> Release:
+    """A release over ``feeds_dir`` in a fresh folder of the shared working area.
+
+    Only the tables in ``store`` (and the small lookups) are written; the others stay lazy
+    parts of the plan that needs them, so one job runs as few, larger Spark jobs.
+    """
+    return Release(spark, feeds_dir, fresh_root(spark, label), params,
+                   store_only=set(store or ()), resume=False)
+
+
+_PURGED = frozenset(f"purged_{t}" for t in rl.PURGED)
 
 
 def _table(name: str, label: str | None = None):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        return open_release(spark, feeds_dir, label or name).table(name)
+        return open_release(spark, feeds_dir, label or name, store={name}).table(name)
     job.__name__ = label or name
     job.__doc__ = f"Build and store the release table ``{name}``."
     return job
@@ -174,7 +186,16 @@ build_observation_candidates = _table("observation_domain_map", "build_observati
 build_observation_zero_filled = _table("observation_zero_filled",
                                        "build_observation_zero_filled")
 observation_key_conflicts = _table("observation_key_conflict", "observation_key_conflicts")
-build_observation = _table("observation", "build_observation")
+
+
+def build_observation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build the final observation table; the routed candidates are stored once and read by
+    both the key-conflict table and the re-keying."""
+    rel = open_release(spark, feeds_dir, "build_observation",
+                       store={"observation_domain_map", "observation"})
+    return rel.table("observation")
+
+
 build_procedure_occurrence = _table("procedure_occurrence", "build_procedure_occurrence")
 build_procedure_key_lookup = _table("procedure_key_lookup", "build_procedure_key_lookup")
 build_vaccine_exposures = _table("vaccine_exposure", "build_vaccine_exposures")
@@ -216,7 +237,7 @@ def condition_prevalence(condition: DataFrame, person: DataFrame) -> DataFrame:
 def event_routing_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Outcome of every staged diagnosis, procedure and lab row: dropped (and why) or the
     domains it is routed to."""
-    rel = open_release(spark, feeds_dir, "event_routing")
+    rel = open_release(spark, feeds_dir, "event_routing", store={"person", "visit_occurrence"})
     x = rel.table("code_crosswalk")
 
     def domains(vocab):
@@ -328,7 +349,7 @@ def surrogate_key_collisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def fact_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rows and distinct rows of each CDM table."""
-    rel = open_release(spark, feeds_dir, "fact_row_counts")
+    rel = open_release(spark, feeds_dir, "fact_row_counts", store=HUBS)
     names = ["location", "person", "death", "visit_occurrence",
              "condition_occurrence_domain_map", "observation", "procedure_occurrence",
              "drug_exposure", "measurement"]
@@ -338,7 +359,7 @@ def fact_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def audit_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Future and NULL values of the eight audited date columns, before the purge."""
-    rel = open_release(spark, feeds_dir, "audit_dates")
+    rel = open_release(spark, feeds_dir, "audit_dates", store=HUBS)
     return _audit(rel)
 
 
@@ -349,17 +370,17 @@ def _audit(rel: Release) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The date audit as one labelled row per table, column and check."""
-    return qa.quality_scorecard(_audit(open_release(spark, feeds_dir, "scorecard")))
+    return qa.quality_scorecard(_audit(open_release(spark, feeds_dir, "scorecard", store=HUBS)))
 
 
 def purge_invalid(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write the purged tables and report rows before and after per table."""
-    return open_release(spark, feeds_dir, "purge").purge_report()
+    return open_release(spark, feeds_dir, "purge", store=HUBS | _PURGED).purge_report()
 
 
 def orphan_facts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Fact rows whose person is missing after the purge, per table."""
-    rel = open_release(spark, feeds_dir, "orphans")
+    rel = open_release(spark, feeds_dir, "orphans", store=HUBS | _PURGED)
     tables = {}
     for name in qa.FACT_TABLES:
         tables[name] = rel.table(f"purged_{name}") if name in rl.PURGED else rel.table(name)
@@ -368,19 +389,19 @@ def orphan_facts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def date_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Earliest and latest condition, procedure and drug dates of the release."""
-    rel = open_release(spark, feeds_dir, "date_coverage")
+    rel = open_release(spark, feeds_dir, "date_coverage", store=HUBS)
     return qa.date_coverage(rel.table("condition_occurrence_domain_map"),
                             rel.table("procedure_occurrence"), rel.table("drug_exposure"))
 
 
 def build_manifest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The release manifest over the purged tables."""
-    return open_release(spark, feeds_dir, "manifest").table("manifest")
+    return open_release(spark, feeds_dir, "manifest", store=HUBS | {"manifest"}).table("manifest")
 
 
 def publish_release(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Publish the twelve release tables; one row per table with its row count."""
-    rel = open_release(spark, feeds_dir, "publish")
+    rel = open_release(spark, feeds_dir, "publish", store=HUBS | _PURGED)
     return rel.publish(rel.store.root + "_published")
 
 

@@ -50,13 +50,17 @@ class Release:
 
     def __init__(self, spark: SparkSession, feeds_dir: str, root: str,
                  params: ReleaseParams | None = None, previous_root: str | None = None,
-                 land: bool = False):
+                 land: bool = False, store_only: set[str] | None = None,
+                 resume: bool = True):
         self.spark = spark
         self.params = params or ReleaseParams()
         self.inputs = FeedFolder(spark, feeds_dir)
-        self.store = TableStore(spark, root)
+        self.store = TableStore(spark, root, track_progress=resume)
         self.previous = TableStore(spark, previous_root) if previous_root else None
         self.land = land
+        # None stores every table; otherwise only these plus the lookups, and the rest stay
+        # lazy parts of the plans that use them.
+        self.store_only = store_only
         self._tables: dict[str, DataFrame] = {}
 
     # --- plumbing -----------------------------------------------------------------------------
@@ -80,14 +84,19 @@ class Release:
             builder = BUILDERS.get(name)
             if builder is None:
                 raise KeyError(f"no builder for table {name!r}")
-            df = self.store.write(name, builder(self), partition_by=PARTITIONING.get(name, ()))
-            if name in PARTITIONING:
-                layout = all_layouts().get(name)
-                if layout:
-                    df = df.select(*[n for n, _ in columns(layout)])
+            df = builder(self)
+            if self.stores(name):
+                df = self.store.write(name, df, partition_by=PARTITIONING.get(name, ()))
+        if name in PARTITIONING:
+            df = df.select(*[n for n, _ in columns(all_layouts()[name])])
         self._tables[name] = df
         return df
 
+    def stores(self, name: str) -> bool:
+        """Whether ``name`` is written to the store (lookups always are: their row counts
+        decide broadcasts)."""
+        return self.store_only is None or name in self.store_only or name in LOOKUPS
+
     def lookup(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """A stored lookup, broadcast when its row count is within the configured bound."""
         df = self.table(name) if df is None else df
@@ -177,6 +186,13 @@ PURGED = tuple(t for t, _, _ in qa.PURGE_RULES)
 
 PARTITIONING = {"person": ("gender_concept_id",)}
 
+# Small tables (bounded by the vocabulary or curated by hand) that joins may broadcast.
+LOOKUPS = frozenset({
+    "code_corrections", "code_crosswalk", "qualitative_crosswalk", "visit_crosswalk",
+    "vaccine_crosswalk", "unit_crosswalk", "care_site", "observation_key_conflict",
+    "vocabulary_version",
+})
+
 
 def _stage(feed):
     return lambda r: STAGERS[feed](r.raw(feed))

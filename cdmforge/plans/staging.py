@@ -142,3 +142,4 @@ STAGERS = {
     "covid_test_file": stage_covid_tests,
     "vaccination_file": stage_vaccinations,
 }
+

@@ -44,10 +44,11 @@ def fresh_root(spark: SparkSession, label: str) -> str:
 class TableStore:
     """Parquet tables named ``<root>/<name>``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, track_progress: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._done: set[str] | None = None
+        self.track_progress = track_progress
+        self._done: set[str] | None = None if track_progress else set()
         self._rows: dict[str, int] = {}
 
     def path(self, name: str) -> str:
@@ -95,6 +96,9 @@ class TableStore:
         return name in self.completed()
 
     def mark_complete(self, name: str) -> None:
+        if not self.track_progress:
+            self.completed().add(name)
+            return
         mark = self.spark.range(1).select(
             F.lit(name).alias("table_name"), F.current_timestamp().alias("completed_at"))
         mark.coalesce(1).write.mode("append").parquet(self.path(PROGRESS))
