@@ -123,12 +123,14 @@ UNMAPPED_ABNORMAL_FLAGS_SQL = (
     "lower(qualitative_result) FROM qualitative_result_map WHERE qualitative_result IS NOT "
     "NULL) GROUP BY abnormalflag")
 
-CORRECT_TEST_CODES_SQL = with_ctes(STAGED, body=(
+_CORRECTED_TESTS = (
     f"SELECT st.*, c.lab_name, c.corrected_code, CASE WHEN c.lab_name IS NOT NULL THEN {RUN_TS} "
     "END AS run_timestamp, CASE WHEN st.observationid IS NULL THEN NULL WHEN "
     f"st.observationid IN ({ALLOWED_CODES_SQL}) THEN st.observationid ELSE c.corrected_code END "
     "AS mapped_code FROM st LEFT JOIN test_code_correction c ON st.observationname = "
-    "c.lab_name"))
+    "c.lab_name")
+
+CORRECT_TEST_CODES_SQL = with_ctes(STAGED, body=_CORRECTED_TESTS)
 
 _EVENT_CTES = (STAGED, PEOPLE, CROSSWALK, EVENTS)
 
@@ -249,6 +251,270 @@ LINK_TESTS_TO_VISITS_SQL = with_ctes(STAGED, PEOPLE, body=(
     "v.visit_start_date = st.order_date WHERE st.research_patient_key IN (SELECT person_id "
     "FROM pids)"))
 
+
+# --- measurements -----------------------------------------------------------------------------
+
+_CONTENT = ("person_id", "measurement_concept_id", "measurement_date", "measurement_datetime",
+            "measurement_time", "measurement_type_concept_id", "operator_concept_id",
+            "value_as_number", "value_as_concept_id", "unit_concept_id", "range_low",
+            "range_high", "provider_id", "visit_occurrence_id", "visit_detail_id",
+            "measurement_source_value", "measurement_source_concept_id", "unit_source_value",
+            "value_source_value", "target_concept_name")
+
+_CONTENT_HASH = ("(('0x' || substr(md5(concat_ws(chr(31), " + ", ".join(
+    f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in _CONTENT) + ")), 1, 15))::BIGINT)")
+
+_MEASURE = {
+    "qx": QUALITATIVE_CROSSWALK_SQL,
+    "ct": _CORRECTED_TESTS,
+    "loinc": ("SELECT DISTINCT src_code, source_concept_id, target_concept_id, target_concept_name "
+              "FROM xwalk WHERE src_vocab_code = 'LOINC' AND target_domain_id = 'Measurement'"),
+    "lab_rows": (
+        "SELECT DISTINCT l.research_patient_key AS person_id, x.target_concept_id AS "
+        "measurement_concept_id, CAST(l.dateissued AS DATE) AS measurement_date, l.dateissued AS "
+        "measurement_datetime, strftime(l.dateissued, '%H:%M:%S') AS measurement_time, 32817 AS "
+        "measurement_type_concept_id, NULL::INTEGER AS operator_concept_id, "
+        "try_cast(trim(l.valuequantity) AS FLOAT) AS value_as_number, q.concept_id AS "
+        "value_as_concept_id, 0 AS unit_concept_id, NULL::FLOAT AS range_low, NULL::FLOAT AS "
+        "range_high, NULL::INTEGER AS provider_id, l.visitsid_reference_key AS "
+        "visit_occurrence_id, 0 AS visit_detail_id, l.loinccode || '|' || l.loinc_desc || '|' || "
+        "l.abnormalflag AS measurement_source_value, x.source_concept_id AS "
+        "measurement_source_concept_id, l.valuequantityunits AS unit_source_value, "
+        "l.valuequantity AS value_source_value, x.target_concept_name FROM sl l JOIN visits v ON "
+        "l.visitsid_reference_key = v.visit_occurrence_id AND l.research_patient_key = "
+        "v.person_id JOIN loinc x ON l.loinccode = x.src_code LEFT JOIN (SELECT DISTINCT "
+        "qualitative_result, concept_id FROM qx WHERE column_name = 'AbnormalFlag') q ON "
+        "l.abnormalflag = q.qualitative_result WHERE l.status = 'final' AND "
+        "l.visitsid_reference_key IS NOT NULL AND l.loinccode IS NOT NULL"),
+    "test_rows": (
+        "SELECT DISTINCT t.research_patient_key AS person_id, x.target_concept_id AS "
+        "measurement_concept_id, CAST(t.specimen_collection_date AS DATE) AS measurement_date, "
+        "t.specimen_collection_date AS measurement_datetime, strftime(t.specimen_collection_date, "
+        "'%H:%M:%S') AS measurement_time, 32817 AS measurement_type_concept_id, NULL::INTEGER AS "
+        "operator_concept_id, NULL::FLOAT AS value_as_number, q.concept_id AS "
+        "value_as_concept_id, NULL::INTEGER AS unit_concept_id, NULL::FLOAT AS range_low, "
+        "NULL::FLOAT AS range_high, NULL::INTEGER AS provider_id, NULL::BIGINT AS "
+        "visit_occurrence_id, 0 AS visit_detail_id, t.mapped_code AS measurement_source_value, "
+        "x.source_concept_id AS measurement_source_concept_id, NULL::VARCHAR AS "
+        "unit_source_value, t.calculated_test_result AS value_source_value, "
+        "x.target_concept_name FROM ct t JOIN (SELECT DISTINCT upper(trim(src_code)) AS k, "
+        "source_concept_id, target_concept_id, target_concept_name FROM loinc) x ON "
+        "upper(trim(t.mapped_code)) = x.k LEFT JOIN (SELECT DISTINCT qualitative_result, "
+        "concept_id FROM qx WHERE column_name = 'calculated_test_result') q ON "
+        "t.calculated_test_result = q.qualitative_result WHERE t.order_date IS NOT NULL AND "
+        "t.calculated_test_result IS NOT NULL AND t.research_patient_key IN (SELECT person_id "
+        "FROM pids)"),
+    "measurement": (
+        f"SELECT {_CONTENT_HASH} AS measurement_id, *, {RUN_TS} AS run_timestamp FROM "
+        "(SELECT * FROM lab_rows UNION ALL SELECT * FROM test_rows)"),
+}
+
+_MEASURE_CTES = (STAGED, PEOPLE, CROSSWALK, _MEASURE)
+
+LAB_MEASUREMENTS_SQL = with_ctes(*_MEASURE_CTES, body=(
+    f"SELECT {_CONTENT_HASH} AS measurement_id, * FROM lab_rows"))
+TEST_MEASUREMENTS_SQL = with_ctes(*_MEASURE_CTES, body=(
+    f"SELECT {_CONTENT_HASH} AS measurement_id, * FROM test_rows"))
+MEASUREMENT_SQL = with_ctes(*_MEASURE_CTES, body="SELECT * FROM measurement")
+
+COVID_COHORT_SIZE_SQL = with_ctes(*_MEASURE_CTES, body=(
+    "SELECT count(DISTINCT person_id) AS n_people FROM measurement WHERE "
+    f"measurement_concept_id IN ({', '.join(str(c) for c in COVID_COHORT_CONCEPTS)})"))
+
+COVID_COHORT_SIZE_WITH_VISIT_SQL = with_ctes(*_MEASURE_CTES, body=(
+    "SELECT count(DISTINCT person_id) AS n_people FROM measurement WHERE "
+    f"measurement_concept_id IN ({', '.join(str(c) for c in COVID_COHORT_CONCEPTS)}) AND "
+    "visit_occurrence_id IN (SELECT visit_occurrence_id FROM visits)"))
+
+MEASUREMENT_KEY_HEALTH_SQL = with_ctes(*_MEASURE_CTES, body=(
+    "SELECT count(*) AS n_rows, count(measurement_id) AS n_non_null_ids, count(DISTINCT "
+    "measurement_id) AS n_distinct_ids, count(*) FILTER (WHERE measurement_id IS NULL) AS "
+    "n_null_ids FROM measurement"))
+
+
+# --- key reports ------------------------------------------------------------------------------
+
+EVENT_ROUTING_SUMMARY_SQL = with_ctes(STAGED, PEOPLE, CROSSWALK, body=(
+    "SELECT feed, outcome, sum(n) AS n_rows FROM (SELECT DISTINCT feed, pk, vk, code, ok, n, "
+    "CASE WHEN NOT ok THEN 'not_reportable' WHEN pid IS NULL THEN 'no_person' WHEN vid IS NULL "
+    "THEN 'no_visit' WHEN domain IS NULL THEN 'unmapped' ELSE domain END AS outcome FROM ("
+    "SELECT g.*, p.person_id AS pid, v.visit_occurrence_id AS vid, d.target_domain_id AS domain "
+    "FROM (SELECT feed, vocab, pk, vk, code, ok, count(*) AS n FROM ("
+    "SELECT 'diagnosis' AS feed, 'ICD10CM' AS vocab, research_patient_key AS pk, "
+    "visitsid_reference_key AS vk, dx_code AS code, coalesce(visitsid_reference_key IS NOT NULL "
+    "AND diagnosis IS NOT NULL, false) AS ok FROM sd UNION ALL "
+    "SELECT 'procedure', 'ICD10PCS', research_patient_key, visitsid_reference_key, "
+    "proceduretype, coalesce(visitsid_reference_key IS NOT NULL AND proceduretype IS NOT NULL, "
+    "false) FROM spr UNION ALL "
+    "SELECT 'lab', 'LOINC', research_patient_key, visitsid_reference_key, loinccode, "
+    "coalesce(status = 'final' AND visitsid_reference_key IS NOT NULL AND loinccode IS NOT "
+    "NULL, false) FROM sl) GROUP BY ALL) g "
+    "LEFT JOIN pids p ON g.pk = p.person_id "
+    "LEFT JOIN (SELECT DISTINCT visit_occurrence_id, person_id FROM visits) v ON "
+    "g.vk = v.visit_occurrence_id AND g.pk = v.person_id "
+    "LEFT JOIN (SELECT DISTINCT src_vocab_code, src_code, target_domain_id FROM xwalk) d ON "
+    "d.src_vocab_code = g.vocab AND g.code = d.src_code)) GROUP BY feed, outcome"))
+
+UNMAPPED_SOURCE_CODES_SQL = with_ctes(STAGED, CROSSWALK, body=(
+    "SELECT 'diagnosis' AS feed, diagnosis AS code, count(*) AS n_rows FROM sd WHERE diagnosis "
+    "IS NOT NULL AND dx_code NOT IN (SELECT src_code FROM xwalk WHERE cdm_tbl = 'Diagnosis') "
+    "GROUP BY diagnosis UNION ALL SELECT 'procedure', proceduretype, count(*) FROM spr WHERE "
+    "proceduretype IS NOT NULL AND proceduretype NOT IN (SELECT src_code FROM xwalk WHERE "
+    "cdm_tbl = 'Procedure') GROUP BY proceduretype UNION ALL SELECT 'lab', loinccode, count(*) "
+    "FROM sl WHERE loinccode IS NOT NULL AND loinccode NOT IN (SELECT src_code FROM xwalk WHERE "
+    "cdm_tbl = 'Measurement1') GROUP BY loinccode"))
+
+NATURAL_KEY_COLLISIONS_SQL = with_ctes(STAGED, body=" UNION ALL ".join(
+    f"SELECT '{kind}' AS key_kind, {col} AS natural_key, count(*) AS n_rows FROM {cte} "
+    f"GROUP BY {col} HAVING count(*) >= 2"
+    for kind, cte, col in (("location", "sp", "loc_id0"), ("diagnosis", "sd", "diag_id"),
+                           ("procedure", "spr", "proc_id"), ("vaccination", "svac", "vacc_id"),
+                           ("lab", "sl", "lab_id"), ("test", "st", "lab_id"))))
+
+SURROGATE_KEY_COLLISIONS_SQL = with_ctes(STAGED, body=" UNION ALL ".join(
+    f"SELECT '{kind}' AS key_kind, {h51('k')} AS surrogate_id, count(*) AS n_keys FROM "
+    f"(SELECT DISTINCT {col} AS k FROM {cte} WHERE {col} IS NOT NULL) GROUP BY 2 "
+    "HAVING count(*) >= 2"
+    for kind, cte, col in (("location", "sp", "loc_id0"), ("diagnosis", "sd", "diag_id"),
+                           ("procedure", "spr", "proc_id"), ("vaccination", "svac", "vacc_id"))))
+
+# --- release tables, audits and the purge -------------------------------------------------------
+
+_OBSERVATION_ROWS = OBSERVATION_CANDIDATES_SQL.split("\n")[-1]
+_OBS_ORDER = ("observation_concept_id, person_id, visit_occurrence_id, "
+              "observation_source_concept_id, observation_date")
+_OBS_REST = ("observation_datetime, observation_type_concept_id, value_as_number, "
+             "value_as_string, value_as_concept_id, qualifier_concept_id, unit_concept_id, "
+             "provider_id, visit_detail_id, observation_source_value, unit_source_value, "
+             "qualifier_source_value, observation_concept_name")
+
+_RELEASE = {
+    "cond": f"SELECT *, {RUN_TS} AS run_timestamp FROM ({_CONDITION_ROWS})",
+    "obs_candidates": _OBSERVATION_ROWS,
+    "obs_numbered": (
+        "SELECT *, row_number() OVER (PARTITION BY observation_id ORDER BY " + ", ".join(
+            f"{c.strip()} ASC NULLS FIRST" for c in (_OBS_ORDER + ", " + _OBS_REST).split(","))
+        + ") AS rownum FROM obs_candidates"),
+    "obs": (
+        "SELECT CASE WHEN rownum = 1 THEN observation_id ELSE observation_id * 4 + rownum END "
+        "AS observation_id, "
+        "person_id, observation_concept_id, observation_date, observation_datetime, "
+        "observation_type_concept_id, value_as_number, value_as_string, value_as_concept_id, "
+        "qualifier_concept_id, unit_concept_id, provider_id, visit_occurrence_id, "
+        "visit_detail_id, observation_source_value, observation_source_concept_id, "
+        "unit_source_value, qualifier_source_value, observation_concept_name, CASE WHEN rownum "
+        f"> 1 THEN observation_id * 4 + rownum END AS global_id, {RUN_TS} AS run_timestamp "
+        "FROM obs_numbered WHERE person_id IN (SELECT person_id FROM pids)"),
+    "proc": PROCEDURE_OCCURRENCE_SQL.split("\n")[-1],
+    "drug": DRUG_EXPOSURE_SQL.split("\n")[-1],
+    "death": DEATH_SQL.split("\n")[-1],
+    "location": LOCATION_SQL.split("\n")[-1],
+    "person_t": f"SELECT *, {RUN_TS} AS run_timestamp FROM person",
+    "purged_proc": f"SELECT * FROM proc WHERE procedure_date <= {CUTOFF}",
+    "purged_measurement": ("SELECT * FROM measurement WHERE NOT coalesce(measurement_date > "
+                           f"{CUTOFF}, false)"),
+    "purged_person": "SELECT * FROM person_t WHERE NOT coalesce(year_of_birth > 2022, false)",
+    "purged_ct": f"SELECT * FROM ct WHERE NOT coalesce(order_date > {CUTOFF}, false)",
+    "purged_death": "SELECT * FROM death WHERE death_date IS NOT NULL",
+}
+
+_RELEASE_CTES = (STAGED, PEOPLE, CROSSWALK, EVENTS, _MEASURE, _RELEASE)
+
+OBSERVATION_KEY_CONFLICTS_SQL = with_ctes(*_RELEASE_CTES, body=(
+    "SELECT observation_id, observation_concept_id, rownum FROM obs_numbered WHERE rownum >= 2"))
+
+OBSERVATION_SQL = with_ctes(*_RELEASE_CTES, body="SELECT * FROM obs")
+
+PROCEDURE_KEY_HEALTH_SQL = with_ctes(*_RELEASE_CTES, body=(
+    "SELECT count(*) AS n_rows, count(procedure_occurrence_id) AS n_non_null_ids, "
+    "count(DISTINCT procedure_occurrence_id) AS n_distinct_ids, count(*) FILTER (WHERE "
+    "procedure_occurrence_id IS NULL) AS n_null_ids FROM proc"))
+
+DATE_COVERAGE_SQL = with_ctes(*_RELEASE_CTES, body=(
+    "SELECT (SELECT min(condition_start_date) FROM cond) AS min_condition_start_date, "
+    "(SELECT max(condition_start_date) FROM cond) AS max_condition_start_date, "
+    "(SELECT min(procedure_date) FROM proc) AS min_procedure_date, "
+    "(SELECT max(procedure_date) FROM proc) AS max_procedure_date, "
+    "(SELECT min(drug_exposure_start_date) FROM drug) AS min_drug_exposure_start_date, "
+    "(SELECT max(drug_exposure_start_date) FROM drug) AS max_drug_exposure_start_date"))
+
+MANIFEST_SQL = with_ctes(*_RELEASE_CTES, body=(
+    f"SELECT '{ReleaseParams().release_name}' AS databasename, {CUTOFF} AS processeddate, "
+    "(SELECT min(condition_start_date) FROM cond) AS min_condition_start_date, "
+    "(SELECT max(condition_start_date) FROM cond) AS max_condition_start_date, "
+    "(SELECT min(procedure_date) FROM purged_proc) AS min_procedure_date, "
+    "(SELECT max(procedure_date) FROM purged_proc) AS max_procedure_date, "
+    "(SELECT min(drug_exposure_start_date) FROM drug) AS min_drug_exposure_start_date, "
+    "(SELECT max(drug_exposure_start_date) FROM drug) AS max_drug_exposure_start_date, "
+    "(SELECT 'v' || strftime(max(valid_start_date), '%Y%m%d') FROM concept) AS "
+    "omop_vocab_version"))
+
+_AUDIT_RULES = (("procedure_occurrence", "proc", "procedure_date", CUTOFF),
+                ("visit_occurrence", "visits", "visit_start_date", CUTOFF),
+                ("measurement", "measurement", "measurement_date", CUTOFF),
+                ("drug_exposure", "drug", "drug_exposure_start_date", CUTOFF),
+                ("person", "person_t", "year_of_birth", "2022"),
+                ("condition_occurrence_domain_map", "cond", "condition_start_date", CUTOFF),
+                ("cvlab_ext", "ct", "order_date", CUTOFF),
+                ("death", "death", "death_date", CUTOFF))
+
+_AUDIT = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} > {cut}) "
+    f"AS n_future, count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM {cte}"
+    for t, cte, c, cut in _AUDIT_RULES)
+
+AUDIT_DATES_SQL = with_ctes(*_RELEASE_CTES, body=_AUDIT)
+
+
+def _label(n: str) -> str:
+    """The count label in integer arithmetic: divisions by 1000, hundredths rounded half up."""
+    e = (f"(CASE WHEN {n} >= 1000000000000000 THEN 5 WHEN {n} >= 1000000000000 THEN 4 WHEN "
+         f"{n} >= 1000000000 THEN 3 WHEN {n} >= 1000000 THEN 2 WHEN {n} >= 1000 THEN 1 ELSE 0 END)")
+    arms = [f"WHEN {e} = 0 THEN {n} * 100"]
+    for k in range(1, 6):
+        d = 10 ** (3 * k - 2)
+        arms.append(f"WHEN {e} = {k} THEN {n} // {d} + CASE WHEN ({n} % {d}) * 2 >= {d} "
+                    "THEN 1 ELSE 0 END")
+    h = "(CASE " + " ".join(arms) + " END)"
+    suffix = f"(['', 'k', 'm', 'b', 't', 'p'])[{e} + 1]"
+    return f"CAST({h} // 100 AS VARCHAR) || '.' || lpad(CAST({h} % 100 AS VARCHAR), 2, '0') || {suffix}"
+
+
+QUALITY_SCORECARD_SQL = with_ctes(*_RELEASE_CTES, {"audit": _AUDIT}, body=(
+    f"SELECT table_name, column_name, 'future' AS \"check\", n_future AS n, "
+    f"{_label('n_future')} AS label FROM audit UNION ALL SELECT table_name, column_name, "
+    f"'null', n_null, {_label('n_null')} FROM audit"))
+
+PURGE_INVALID_SQL = with_ctes(*_RELEASE_CTES, body=" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {a}) AS rows_before, "
+    f"(SELECT count(*) FROM {b}) AS rows_after"
+    for t, a, b in (("procedure_occurrence", "proc", "purged_proc"),
+                    ("measurement", "measurement", "purged_measurement"),
+                    ("person", "person_t", "purged_person"), ("cvlab_ext", "ct", "purged_ct"),
+                    ("death", "death", "purged_death"))))
+
+ORPHAN_FACTS_SQL = with_ctes(*_RELEASE_CTES, body=" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_orphans FROM {cte} WHERE person_id IS NULL OR "
+    "person_id NOT IN (SELECT person_id FROM purged_person WHERE person_id IS NOT NULL)"
+    for t, cte in (("visit_occurrence", "visits"), ("condition_occurrence_domain_map", "cond"),
+                   ("observation", "obs"), ("procedure_occurrence", "purged_proc"),
+                   ("drug_exposure", "drug"), ("measurement", "purged_measurement"),
+                   ("death", "purged_death"))))
+
+FACT_ROW_COUNTS_SQL = with_ctes(*_RELEASE_CTES, body=" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {cte}) AS n_rows, (SELECT count(*) FROM "
+    f"(SELECT DISTINCT * EXCLUDE ({skip}) FROM {cte})) AS n_distinct"
+    if skip else
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {cte}) AS n_rows, (SELECT count(*) FROM "
+    f"(SELECT DISTINCT * FROM {cte})) AS n_distinct"
+    for t, cte, skip in (("location", "location", ""), ("person", "person_t", "run_timestamp"),
+                         ("death", "death", ""), ("visit_occurrence", "visits", ""),
+                         ("condition_occurrence_domain_map", "cond", "run_timestamp"),
+                         ("observation", "obs", "run_timestamp"),
+                         ("procedure_occurrence", "proc", "run_timestamp"),
+                         ("drug_exposure", "drug", "run_timestamp"),
+                         ("measurement", "measurement", "measurement_id, run_timestamp"))))
+
 REFERENCE_SQL = {
     "stage_patients": STAGED_PATIENTS_SQL,
     "stage_visits": STAGED_VISITS_SQL,
@@ -286,6 +552,27 @@ REFERENCE_SQL = {
     "build_procedure_key_lookup": PROCEDURE_KEY_LOOKUP_SQL,
     "duplicate_condition_ids": DUPLICATE_CONDITION_IDS_SQL,
     "link_tests_to_visits": LINK_TESTS_TO_VISITS_SQL,
+    "build_lab_measurements": LAB_MEASUREMENTS_SQL,
+    "build_test_measurements": TEST_MEASUREMENTS_SQL,
+    "build_measurement": MEASUREMENT_SQL,
+    "covid_cohort_size": COVID_COHORT_SIZE_SQL,
+    "covid_cohort_size_with_visit": COVID_COHORT_SIZE_WITH_VISIT_SQL,
+    "measurement_key_health": MEASUREMENT_KEY_HEALTH_SQL,
+    "event_routing_summary": EVENT_ROUTING_SUMMARY_SQL,
+    "unmapped_source_codes": UNMAPPED_SOURCE_CODES_SQL,
+    "natural_key_collisions": NATURAL_KEY_COLLISIONS_SQL,
+    "surrogate_key_collisions": SURROGATE_KEY_COLLISIONS_SQL,
+    "observation_key_conflicts": OBSERVATION_KEY_CONFLICTS_SQL,
+    "build_observation": OBSERVATION_SQL,
+    "procedure_key_health": PROCEDURE_KEY_HEALTH_SQL,
+    "date_coverage": DATE_COVERAGE_SQL,
+    "build_manifest": MANIFEST_SQL,
+    "run_release": MANIFEST_SQL,
+    "audit_dates": AUDIT_DATES_SQL,
+    "quality_scorecard": QUALITY_SCORECARD_SQL,
+    "purge_invalid": PURGE_INVALID_SQL,
+    "orphan_facts": ORPHAN_FACTS_SQL,
+    "fact_row_counts": FACT_ROW_COUNTS_SQL,
 }
 
 COHORT_CONCEPTS_SQL = ", ".join(str(c) for c in COVID_COHORT_CONCEPTS)
