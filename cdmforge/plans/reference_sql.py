@@ -515,6 +515,26 @@ FACT_ROW_COUNTS_SQL = with_ctes(*_RELEASE_CTES, body=" UNION ALL ".join(
                          ("drug_exposure", "drug", "run_timestamp"),
                          ("measurement", "measurement", "measurement_id, run_timestamp"))))
 
+INGEST_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, count(*) AS row_count FROM {f}"
+    for f in ("patient_file", "gender_supplement", "visit_file", "diagnosis_file",
+              "procedure_file", "lab_file", "covid_test_file", "vaccination_file"))
+
+COMPACT_TABLE_SQL = "SELECT * FROM lab_file"
+
+VOCABULARY_VERSION_SQL = (
+    "SELECT 'v' || strftime(max(valid_start_date), '%Y%m%d') AS vocabulary_version, "
+    "max(valid_start_date) AS latest_valid_start_date, count(*) AS n_concepts FROM concept")
+
+PUBLISH_RELEASE_SQL = with_ctes(*_RELEASE_CTES, body=" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {cte}) AS row_count"
+    for t, cte in (("location", "location"), ("care_site", "(SELECT 1 WHERE false)"),
+                   ("person", "purged_person"), ("death", "purged_death"),
+                   ("visit_occurrence", "visits"), ("condition_occurrence_domain_map", "cond"),
+                   ("observation", "obs"), ("procedure_occurrence", "purged_proc"),
+                   ("drug_exposure", "drug"), ("measurement", "purged_measurement"),
+                   ("code_corrections", "test_code_correction"), ("cvlab_ext", "purged_ct"))))
+
 REFERENCE_SQL = {
     "stage_patients": STAGED_PATIENTS_SQL,
     "stage_visits": STAGED_VISITS_SQL,
@@ -573,6 +593,12 @@ REFERENCE_SQL = {
     "purge_invalid": PURGE_INVALID_SQL,
     "orphan_facts": ORPHAN_FACTS_SQL,
     "fact_row_counts": FACT_ROW_COUNTS_SQL,
+    "ingest_snapshot": INGEST_SNAPSHOT_SQL,
+    "compact_table": COMPACT_TABLE_SQL,
+    "vocabulary_version": VOCABULARY_VERSION_SQL,
+    "publish_release": PUBLISH_RELEASE_SQL,
+    "stream_stage_labs": STAGED_LABS_SQL,
+    "stream_test_measurements": TEST_MEASUREMENTS_SQL,
 }
 
 COHORT_CONCEPTS_SQL = ", ".join(str(c) for c in COVID_COHORT_CONCEPTS)
