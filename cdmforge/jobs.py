@@ -115,7 +115,8 @@ def unmapped_source_codes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     x = rel.table("code_crosswalk")
 
     def branch(tag):
-        return rel.small(x.where(F.col("cdm_tbl") == tag).select("src_code").distinct())
+        return rel.small(x.where(F.col("cdm_tbl") == tag).select("src_code").distinct(),
+                         within="code_crosswalk")
 
     from cdmforge.functions import dotted_code
     return qa.unmapped_codes({
@@ -242,7 +243,8 @@ def event_routing_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
     def domains(vocab):
         return rel.small(x.where(F.col("src_vocab_code") == vocab)
-                         .select("src_code", "target_domain_id").distinct())
+                         .select("src_code", "target_domain_id").distinct(),
+                         within="code_crosswalk")
 
     def present(*cols):
         cond = F.col(cols[0]).isNotNull()
@@ -315,7 +317,8 @@ def stream_test_measurements(spark: SparkSession, feeds_dir: str) -> DataFrame:
         people=rel.people(), corrections=rel.lookup("code_corrections"),
         loinc_lookup=rel.domain("LOINC", "Measurement"),
         result_lookup=rel.small(qualitative_lookup(rel.table("qualitative_crosswalk"),
-                                                   "calculated_test_result")),
+                                                   "calculated_test_result"),
+                                within="qualitative_crosswalk"),
         file_pattern="covid_test_file*.parquet")
 
 

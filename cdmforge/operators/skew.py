@@ -1,0 +1,67 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A sort-merge join sends every row of a key to one task, so a patient or visit with a third of
+all rows would stall the stage. :func:`join_splitting_hot_keys` first finds the *hot* keys
+(more than ``hot_rows`` rows) with a partially aggregated count, then joins the hot rows with a
+broadcast of the matching right-side rows (no shuffle of the hot rows at all) and the rest with
+the usual shuffle join. The hot-key list is bounded: at most ``rows / hot_rows`` keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot above this many rows: no more than total_rows / HOT_KEY_ROWS keys are hot.
+HOT_KEY_ROWS = 5_000_000
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Non-NULL keys carried by more than ``hot_rows`` rows of ``df``."""
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    return (present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > hot_rows).select(*keys))
+
+
+def join_splitting_hot_keys(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
+                            right_keys: Sequence[str], how: str = "inner",
+                            hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``left.join(right, left_keys == right_keys, how)`` with hot left keys split off.
+
+    ``right`` must be keyed like a dimension (few rows per key), as visits and people are;
+    ``how`` is ``inner`` or ``left_semi``. Equal results to the plain join, row for row.
+    A streaming ``left`` is joined plainly: each micro-batch is bounded.
+    """
+    if left.isStreaming:
+        cond = None
+        for lk, rk in zip(left_keys, right_keys):
+            c = left[lk] == right[rk]
+            cond = c if cond is None else cond & c
+        return left.join(right, cond, how)
+    names = [f"_hot{i}" for i in range(len(left_keys))]
+    hot = F.broadcast(hot_keys(left, list(left_keys), hot_rows).toDF(*names))
+
+    def on(df, keys):
+        cond = None
+        for k, h in zip(keys, names):
+            c = df[k] == hot[h]
+            cond = c if cond is None else cond & c
+        return cond
+
+    def match(a, b):
+        cond = None
+        for lk, rk in zip(left_keys, right_keys):
+            c = a[lk] == b[rk]
+            cond = c if cond is None else cond & c
+        return cond
+
+    left_hot = left.join(hot, on(left, left_keys), "left_semi")
+    left_cold = left.join(hot, on(left, left_keys), "left_anti")
+    right_hot = right.join(hot, on(right, right_keys), "left_semi")
+    hot_part = left_hot.join(F.broadcast(right_hot), match(left_hot, right_hot), how)
+    cold_part = left_cold.join(right, match(left_cold, right), how)
+    return hot_part.unionByName(cold_part)

@@ -102,10 +102,16 @@ class Release:
         df = self.table(name) if df is None else df
         return broadcast_if_small(df, self.params.max_broadcast_rows, self.store.rows(name))
 
-    def small(self, df: DataFrame) -> DataFrame:
-        """Broadcast a frame derived from a stored lookup after counting it (cheap: its lineage
-        is a scan of a small stored table)."""
-        return broadcast_if_small(df, self.params.max_broadcast_rows)
+    def small(self, df: DataFrame, within: str | None = None) -> DataFrame:
+        """Broadcast a frame derived from a stored lookup when it is small.
+
+        A filter or projection of the stored table ``within`` has at most that table's rows,
+        so its known count bounds the frame without another job; otherwise the frame is
+        counted (cheap: its lineage is a scan of a small stored table)."""
+        limit = self.params.max_broadcast_rows
+        if within is not None and self.rows(within) <= limit:
+            return broadcast_if_small(df, limit, rows=self.rows(within))
+        return broadcast_if_small(df, limit)
 
     def people(self) -> DataFrame:
         return person_ids(self.table("person"))
@@ -135,7 +141,8 @@ class Release:
 
     def domain(self, vocab: str, domain: str) -> DataFrame:
         """Crosswalk entries of one vocabulary and target domain, size-checked for broadcast."""
-        return self.small(xw.domain_lookup(self.table("code_crosswalk"), vocab, domain))
+        return self.small(xw.domain_lookup(self.table("code_crosswalk"), vocab, domain),
+                          within="code_crosswalk")
 
     # --- audits and reports built on the stored tables ----------------------------------------
 
@@ -295,11 +302,12 @@ BUILDERS = {
     # measurements
     "lab_measurement": lambda r: ms.build_lab_measurements(
         r.table("stage_labs"), r.table("visit_occurrence"), r.domain("LOINC", "Measurement"),
-        r.small(ms.qualitative_lookup(r.table("qualitative_crosswalk"), "AbnormalFlag"))),
+        r.small(ms.qualitative_lookup(r.table("qualitative_crosswalk"), "AbnormalFlag"),
+                within="qualitative_crosswalk")),
     "test_measurement": lambda r: ms.build_test_measurements(
         r.table("correct_test_codes"), r.people(), r.domain("LOINC", "Measurement"),
         r.small(ms.qualitative_lookup(r.table("qualitative_crosswalk"),
-                                      "calculated_test_result"))),
+                                      "calculated_test_result"), within="qualitative_crosswalk")),
     "measurement": lambda r: ms.build_measurement(
         r.table("lab_measurement"), r.table("test_measurement"), r.run_ts),
     # purge and manifest
