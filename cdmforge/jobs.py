@@ -102,6 +102,11 @@ def vocabulary_version(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return open_release(spark, feeds_dir, "vocabulary_version").table("vocabulary_version")
 
 
+def build_cdm_source(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The one-row provenance table of the release, with the vocabulary version."""
+    return open_release(spark, feeds_dir, "cdm_source").table("cdm_source")
+
+
 def unmapped_abnormal_flags(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Abnormal flags of the lab feed that the curated qualitative map does not know."""
     rel = open_release(spark, feeds_dir, "unmapped_abnormal_flags")

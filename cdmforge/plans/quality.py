@@ -69,6 +69,12 @@ def audit_dates(tables: Mapping[str, DataFrame], cutoff: _dt.date, birth_year_cu
     return out
 
 
+def list_violations(df: DataFrame, rule) -> DataFrame:
+    """The rows that break a rule (a boolean Column or SQL text); NULL counts as no break."""
+    cond = F.expr(rule) if isinstance(rule, str) else rule
+    return df.where(F.coalesce(cond, F.lit(False)))
+
+
 def quality_scorecard(audit: DataFrame) -> DataFrame:
     """Two rows per audited column (``future`` and ``null``) with the count and a short label."""
     long = audit.unpivot(["table_name", "column_name"], ["n_future", "n_null"], "check", "n")

@@ -224,6 +224,29 @@ def _vocabulary_version(r: Release) -> DataFrame:
     return vocabulary_version(r.inputs.read("concept"), vocab)
 
 
+def build_cdm_source(spark: SparkSession, params: ReleaseParams, version: str | None,
+                     name: str = "Clinical extract", holder: str | None = None) -> DataFrame:
+    """The one-row provenance table of the CDM (``cdm_source``)."""
+    return spark.range(1).select(
+        F.lit(name).alias("cdm_source_name"),
+        F.lit(params.release_name).alias("cdm_source_abbreviation"),
+        F.lit(holder).cast("string").alias("cdm_holder"),
+        F.lit("Full load of patient, visit, diagnosis, procedure, lab, surveillance test and "
+              "vaccination extracts").alias("source_description"),
+        F.lit(None).cast("string").alias("source_documentation_reference"),
+        F.lit(None).cast("string").alias("cdm_etl_reference"),
+        F.lit(params.cutoff).cast("date").alias("source_release_date"),
+        F.lit(params.run_date).cast("date").alias("cdm_release_date"),
+        F.lit("v5.3.1").alias("cdm_version"),
+        F.lit(version).cast("string").alias("vocabulary_version"),
+    )
+
+
+def _cdm_source(r: "Release") -> DataFrame:
+    first = r.table("vocabulary_version").select("vocabulary_version").first()
+    return build_cdm_source(r.spark, r.params, first[0] if first else None)
+
+
 def vocabulary_version(concept: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """The vocabulary release version: the ``vocabulary_version`` of the vocabulary table's
     row whose id is the text ``None`` when that table is supplied, else a version label
@@ -313,6 +336,7 @@ BUILDERS = {
     # purge and manifest
     **{f"purged_{t}": _purged(t) for t in PURGED},
     "manifest": lambda r: r.manifest(),
+    "cdm_source": _cdm_source,
 }
 
 
@@ -396,7 +420,7 @@ def run_release(spark: SparkSession, feeds_dir: str, root: str,
         [STAGE_TABLES[f] for f in STAGE_TABLES]
         + ["code_corrections", "correct_test_codes", "code_crosswalk", "qualitative_crosswalk",
            "visit_crosswalk", "vaccine_crosswalk", "unit_crosswalk", "care_site",
-           "vocabulary_version", "location", "person_with_dual_gender", "person", "death",
+           "vocabulary_version", "cdm_source", "location", "person_with_dual_gender", "person", "death",
            "visit_occurrence", "condition_key_lookup", "procedure_key_lookup",
            "condition_occurrence_domain_map", "observation_domain_map",
            "observation_key_conflict", "observation", "procedure_occurrence",

@@ -220,6 +220,12 @@ BOOKKEEPING_TABLES = {
         "cdm_etl_reference string, source_release_date date, cdm_release_date date, "
         "cdm_version string, vocabulary_version string"
     ),
+    "cdm_manifest": (
+        "data_source string, data_source_description string, data_source_file_path string, "
+        "source_documentation_reference string, etl_reference string, data_run_date date, "
+        "data_contribution_date date, data_processed_date date, cdm_version string, "
+        "vocabulary_version string, note string"
+    ),
     "manifest": (
         "databasename string, processeddate date, min_condition_start_date date, "
         "max_condition_start_date date, min_procedure_date date, max_procedure_date date, "
