@@ -16,6 +16,7 @@ from cdmforge.config import COVID_COHORT_CONCEPTS
 from cdmforge.functions import count_label, surrogate_id
 from cdmforge.operators.dedupe import duplicate_rows, row_and_distinct_counts, shared_values
 from cdmforge.operators.linking import person_ids
+from cdmforge.operators.skew import join_splitting_hot_keys
 
 # (table, column, kind): kind "date" is future when after the cutoff date, "year" when after
 # the cutoff year.
@@ -227,7 +228,7 @@ def cohort_size_with_visit(measurement: DataFrame, visits: DataFrame,
     """Distinct people with a cohort measurement linked to a known visit (by visit id)."""
     m = measurement.where(F.col("measurement_concept_id").isin(*concepts))
     vids = visits.select(F.col("visit_occurrence_id").alias("_vid")).distinct()
-    linked = m.join(vids, F.col("visit_occurrence_id") == F.col("_vid"), "left_semi")
+    linked = join_splitting_hot_keys(m, vids, ["visit_occurrence_id"], ["_vid"], "left_semi")
     return linked.agg(F.count_distinct("person_id").cast("bigint").alias("n_people"))
 
 

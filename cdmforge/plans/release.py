@@ -103,11 +103,11 @@ class Release:
         return broadcast_if_small(df, self.params.max_broadcast_rows, self.store.rows(name))
 
     def small(self, df: DataFrame, within: str | None = None) -> DataFrame:
-        """Broadcast a frame derived from a stored lookup when it is small.
+        """Broadcast a frame derived from a stored lookup (or a raw Parquet table) when small.
 
         A filter or projection of the stored table ``within`` has at most that table's rows,
         so its known count bounds the frame without another job; otherwise the frame is
-        counted (cheap: its lineage is a scan of a small stored table)."""
+        counted (cheap: its lineage is a Parquet scan, counted from file footers)."""
         limit = self.params.max_broadcast_rows
         if within is not None and self.rows(within) <= limit:
             return broadcast_if_small(df, limit, rows=self.rows(within))
@@ -197,7 +197,7 @@ PARTITIONING = {"person": ("gender_concept_id",)}
 LOOKUPS = frozenset({
     "code_corrections", "code_crosswalk", "qualitative_crosswalk", "visit_crosswalk",
     "vaccine_crosswalk", "unit_crosswalk", "care_site", "observation_key_conflict",
-    "vocabulary_version",
+    "vocabulary_version", "person_with_dual_gender",
 })
 
 
@@ -287,10 +287,11 @@ BUILDERS = {
     # people and visits
     "location": lambda r: pp.build_location(r.table("stage_patients")),
     "person_with_dual_gender": lambda r: pp.build_gender_conflicts(
-        pp.patient_gender_rows(r.table("stage_patients"), r.raw("gender_supplement")), r.run_ts),
+        pp.patient_gender_rows(r.table("stage_patients"), r.small(r.raw("gender_supplement"))),
+        r.run_ts),
     "person": lambda r: pp.build_person(
-        pp.patient_gender_rows(r.table("stage_patients"), r.raw("gender_supplement")),
-        r.table("person_with_dual_gender"), r.run_ts),
+        pp.patient_gender_rows(r.table("stage_patients"), r.small(r.raw("gender_supplement"))),
+        r.lookup("person_with_dual_gender"), r.run_ts),
     "death": lambda r: pp.build_death(r.table("stage_patients"), r.people()),
     "visit_occurrence": lambda r: pp.build_visit_occurrence(
         r.table("stage_visits"), r.people(), r.lookup("visit_crosswalk"),
