@@ -275,6 +275,25 @@ build_test_measurements = _table("test_measurement", "build_test_measurements")
 build_measurement = _table("measurement", "build_measurement")
 
 
+def measurement_value_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per measurement concept: rows, people, numeric values (range, mean) and mapped
+    qualitative values; shows which tests report numbers and which report results."""
+    m = open_release(spark, feeds_dir, "value_profile").table("measurement")
+    return qa.measurement_value_profile(m)
+
+
+def events_by_visit_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Care-setting mix: per visit concept, visits, people and the condition, procedure,
+    drug and measurement rows recorded during those visits."""
+    rel = open_release(spark, feeds_dir, "visit_mix", store=HUBS)
+    return qa.events_by_visit_type(rel.table("visit_occurrence"), {
+        "conditions": rel.table("condition_occurrence_domain_map"),
+        "procedures": rel.table("procedure_occurrence"),
+        "drugs": rel.table("drug_exposure"),
+        "measurements": rel.table("measurement"),
+    })
+
+
 def link_tests_to_visits(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each test of a known person with every visit of that person on its order date."""
     from cdmforge.plans.measurement import link_tests_to_visits as link

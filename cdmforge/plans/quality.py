@@ -355,3 +355,36 @@ def event_routing(feeds: Mapping[str, tuple[DataFrame, object, object, DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def measurement_value_profile(measurement: DataFrame) -> DataFrame:
+    """Per measurement concept: rows, people, rows with a number (and its range and mean) and
+    rows with a mapped qualitative value (concept other than 0)."""
+    v = F.col("value_as_number").cast("double")
+    return measurement.groupBy("measurement_concept_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_distinct("person_id").cast("bigint").alias("n_people"),
+        F.count("value_as_number").cast("bigint").alias("n_numeric"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+        F.avg(v).alias("mean_value"),
+        F.count_if(F.coalesce(F.col("value_as_concept_id") != 0, F.lit(False)))
+        .cast("bigint").alias("n_qualitative"),
+    )
+
+
+def events_by_visit_type(visits: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
+    """Per visit concept: visits, people and the fact rows of each table linked to those
+    visits. Facts are counted per visit first, so the join sees one row per visit."""
+    out = visits.select("visit_occurrence_id", "person_id", "visit_concept_id")
+    for name, df in facts.items():
+        per_visit = (df.where(F.col("visit_occurrence_id").isNotNull())
+                     .groupBy(F.col("visit_occurrence_id").alias(f"_v_{name}"))
+                     .agg(F.count(F.lit(1)).alias(f"_n_{name}")))
+        out = out.join(per_visit, F.col("visit_occurrence_id") == F.col(f"_v_{name}"), "left")
+    return out.groupBy("visit_concept_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_visits"),
+        F.count_distinct("person_id").cast("bigint").alias("n_people"),
+        *[F.coalesce(F.sum(f"_n_{name}"), F.lit(0)).cast("bigint").alias(f"n_{name}")
+          for name in facts],
+    )

@@ -535,6 +535,23 @@ PUBLISH_RELEASE_SQL = with_ctes(*_RELEASE_CTES, body=" UNION ALL ".join(
                    ("drug_exposure", "drug"), ("measurement", "purged_measurement"),
                    ("code_corrections", "test_code_correction"), ("cvlab_ext", "purged_ct"))))
 
+MEASUREMENT_VALUE_PROFILE_SQL = with_ctes(*_MEASURE_CTES, body=(
+    "SELECT measurement_concept_id, count(*) AS n_rows, count(DISTINCT person_id) AS n_people, "
+    "count(value_as_number) AS n_numeric, min(value_as_number::DOUBLE) AS min_value, "
+    "max(value_as_number::DOUBLE) AS max_value, avg(value_as_number::DOUBLE) AS mean_value, "
+    "count(*) FILTER (WHERE value_as_concept_id <> 0) AS n_qualitative FROM measurement "
+    "GROUP BY measurement_concept_id"))
+
+EVENTS_BY_VISIT_TYPE_SQL = with_ctes(*_RELEASE_CTES, body=(
+    "SELECT v.visit_concept_id, count(*) AS n_visits, count(DISTINCT v.person_id) AS n_people, "
+    + ", ".join(f"coalesce(sum({t}.n), 0) AS n_{name}" for name, t in (
+        ("conditions", "c"), ("procedures", "p"), ("drugs", "d"), ("measurements", "m")))
+    + " FROM visits v "
+    + " ".join(f"LEFT JOIN (SELECT visit_occurrence_id AS vid, count(*) AS n FROM {cte} WHERE "
+               f"visit_occurrence_id IS NOT NULL GROUP BY 1) {t} ON v.visit_occurrence_id = {t}.vid"
+               for cte, t in (("cond", "c"), ("proc", "p"), ("drug", "d"), ("measurement", "m")))
+    + " GROUP BY v.visit_concept_id"))
+
 REFERENCE_SQL = {
     "stage_patients": STAGED_PATIENTS_SQL,
     "stage_visits": STAGED_VISITS_SQL,
@@ -599,6 +616,8 @@ REFERENCE_SQL = {
     "publish_release": PUBLISH_RELEASE_SQL,
     "stream_stage_labs": STAGED_LABS_SQL,
     "stream_test_measurements": TEST_MEASUREMENTS_SQL,
+    "measurement_value_profile": MEASUREMENT_VALUE_PROFILE_SQL,
+    "events_by_visit_type": EVENTS_BY_VISIT_TYPE_SQL,
 }
 
 COHORT_CONCEPTS_SQL = ", ".join(str(c) for c in COVID_COHORT_CONCEPTS)
