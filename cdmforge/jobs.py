@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmforge.config import ReleaseParams
+from cdmforge.functions import dotted_code
+from cdmforge.plans import measurement as ms
 from cdmforge.plans import quality as qa
 from cdmforge.plans import release as rl
 from cdmforge.plans.people import conflicting_demographics as _conflicting_demographics
@@ -123,7 +125,6 @@ def unmapped_source_codes(spark: SparkSession, feeds_dir: str) -> DataFrame:
         return rel.small(x.where(F.col("cdm_tbl") == tag).select("src_code").distinct(),
                          within="code_crosswalk")
 
-    from cdmforge.functions import dotted_code
     return qa.unmapped_codes({
         "diagnosis": (rel.table("stage_diagnoses"), "diagnosis", dotted_code,
                       branch("Diagnosis")),
@@ -296,9 +297,9 @@ def events_by_visit_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def link_tests_to_visits(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each test of a known person with every visit of that person on its order date."""
-    from cdmforge.plans.measurement import link_tests_to_visits as link
     rel = open_release(spark, feeds_dir, "link_tests_to_visits")
-    return link(rel.table("correct_test_codes"), rel.people(), rel.table("visit_occurrence"))
+    return ms.link_tests_to_visits(rel.table("correct_test_codes"), rel.people(),
+                                   rel.table("visit_occurrence"))
 
 
 def covid_cohort_size(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -333,15 +334,14 @@ def stream_stage_labs(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def stream_test_measurements(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Build test measurements from the test feed's files as a stream; returns the sink."""
-    from cdmforge.plans.measurement import qualitative_lookup
     rel = open_release(spark, feeds_dir, "stream_tests")
     root = rel.store.root
     return _stream_test_measurements(
         spark, feeds_dir, f"{root}/test_measurement", f"{root}/_checkpoints/tests",
         people=rel.people(), corrections=rel.lookup("code_corrections"),
         loinc_lookup=rel.domain("LOINC", "Measurement"),
-        result_lookup=rel.small(qualitative_lookup(rel.table("qualitative_crosswalk"),
-                                                   "calculated_test_result"),
+        result_lookup=rel.small(ms.qualitative_lookup(rel.table("qualitative_crosswalk"),
+                                                      "calculated_test_result"),
                                 within="qualitative_crosswalk"),
         file_pattern="covid_test_file*.parquet")
 

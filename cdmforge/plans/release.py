@@ -9,8 +9,6 @@ release run.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,14 +144,6 @@ class Release:
 
     # --- audits and reports built on the stored tables ----------------------------------------
 
-    def audited_tables(self, purged: bool = False) -> dict[str, DataFrame]:
-        names = {t: t for t in AUDITED_TABLES}
-        out = {t: self.table(n) for t, n in names.items()}
-        if purged:
-            for t in PURGED:
-                out[t] = self.table(f"purged_{t}")
-        return out
-
     def source_table(self, name: str) -> DataFrame:
         """The table behind a published or audited name."""
         return self.table("correct_test_codes" if name == "cvlab_ext" else name)
