@@ -91,9 +91,12 @@ class Release:
         return df
 
     def stores(self, name: str) -> bool:
-        """Whether ``name`` is written to the store (lookups always are: their row counts
-        decide broadcasts)."""
-        return self.store_only is None or name in self.store_only or name in LOOKUPS
+        """Whether ``name`` is written to the store. Lookups always are (their row counts
+        decide broadcasts), and so are visits: every fact plan reads them twice in its
+        skew-splitting join, and a Parquet scan is cheaper to repeat than the person and
+        visit aggregates that produce them."""
+        return (self.store_only is None or name in self.store_only or name in LOOKUPS
+                or name in ALWAYS_STORED)
 
     def lookup(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """A stored lookup, broadcast when its row count is within the configured bound."""
@@ -183,6 +186,8 @@ PURGED = tuple(t for t, _, _ in qa.PURGE_RULES)
 
 PARTITIONING = {"person": ("gender_concept_id",)}
 
+ALWAYS_STORED = frozenset({"visit_occurrence"})
+
 # Small tables (bounded by the vocabulary or curated by hand) that joins may broadcast.
 LOOKUPS = frozenset({
     "code_corrections", "code_crosswalk", "qualitative_crosswalk", "visit_crosswalk",

@@ -11,7 +11,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -66,12 +66,18 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by=(), mode: str = "overwrite") -> DataFrame:
         """Write ``df`` as table ``name``, mark it complete and return it read back (which
-        also cuts the lineage)."""
-        w = df.write.mode(mode)
+        also cuts the lineage). The row count is observed during the write itself, so later
+        size checks need no extra job."""
+        seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
+        w = df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode(mode)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
         self._rows.pop(name, None)
+        if mode == "overwrite":
+            n = seen.get.get("n")
+            if n is not None:
+                self._rows[name] = int(n)
         self.mark_complete(name)
         return self.read(name)
 
