@@ -11,11 +11,12 @@ from cdmforge.schemas import columns
 
 
 def conform(df: DataFrame, layout: str, values: Mapping[str, Column | str | int] | None = None,
-            ) -> DataFrame:
+            fill_from_df: bool = True) -> DataFrame:
     """One ``select`` producing exactly ``layout``'s columns, in order and cast to their types.
 
     ``values`` gives an expression (or constant) per output column; columns not given are taken
-    from ``df`` by name when present, else filled with a typed NULL.
+    from ``df`` by name when present (unless ``fill_from_df`` is False), else filled with a
+    typed NULL.
     """
     values = values or {}
     out = []
@@ -23,7 +24,7 @@ def conform(df: DataFrame, layout: str, values: Mapping[str, Column | str | int]
         if name in values:
             v = values[name]
             expr = v if isinstance(v, Column) else F.lit(v)
-        elif name in df.columns:
+        elif fill_from_df and name in df.columns:
             expr = F.col(name)
         else:
             expr = F.lit(None)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cdmforge.config import FACT_TYPE_CONCEPT_ID, VACCINE_ROUTE_CONCEPT_ID
 from cdmforge.functions import is_blank, md5_hex, pipe_join, surrogate_id
+from cdmforge.operators.conform import conform
 from cdmforge.operators.linking import attach_visit, require_person
+from cdmforge.schemas import CDM_TABLES
 
 VISIT_DATES = {
     "visit_start_date": "v_start_date", "visit_start_datetime": "v_start_datetime",
@@ -180,20 +182,9 @@ def build_procedure_occurrence(procedures: DataFrame, diagnoses: DataFrame, visi
     return from_procedures.unionByName(from_diagnoses).distinct().select("*", _ts(run_ts))
 
 
-def _drug_columns(**given):
-    layout = [
-        ("drug_exposure_id", "bigint"), ("person_id", "bigint"), ("drug_concept_id", "int"),
-        ("drug_exposure_start_date", "date"), ("drug_exposure_start_datetime", "timestamp"),
-        ("drug_exposure_end_date", "date"), ("drug_exposure_end_datetime", "timestamp"),
-        ("verbatim_end_date", "date"), ("drug_type_concept_id", "int"), ("stop_reason", "string"),
-        ("refills", "int"), ("quantity", "float"), ("days_supply", "int"), ("sig", "string"),
-        ("route_concept_id", "int"), ("lot_number", "string"), ("provider_id", "int"),
-        ("visit_occurrence_id", "bigint"), ("visit_detail_id", "int"),
-        ("drug_source_value", "string"), ("drug_source_concept_id", "int"),
-        ("route_source_value", "string"), ("dose_unit_source_value", "string"),
-        ("target_concept_name", "string"),
-    ]
-    return [(given[n] if n in given else F.lit(None)).cast(t).alias(n) for n, t in layout]
+def _drug_rows(df: DataFrame, **given) -> DataFrame:
+    """Conform rows to the drug_exposure layout; columns not given are NULL."""
+    return conform(df, CDM_TABLES["vaccine_exposure"], given, fill_from_df=False)
 
 
 def build_vaccine_exposures(vaccinations: DataFrame, people: DataFrame,
@@ -204,7 +195,7 @@ def build_vaccine_exposures(vaccinations: DataFrame, people: DataFrame,
     x = vaccine_crosswalk.select(F.col("manufacturer").alias("_m"), "manufacturer_name",
                                  "target_concept_id")
     j = v.join(x, F.col("manufacturer") == F.col("_m"), "inner")
-    return j.select(*_drug_columns(
+    return _drug_rows(j,
         drug_exposure_id=surrogate_id("vacc_id"),
         person_id=F.col("research_patient_key"),
         drug_concept_id=F.col("target_concept_id"),
@@ -216,7 +207,7 @@ def build_vaccine_exposures(vaccinations: DataFrame, people: DataFrame,
         drug_source_value=F.col("manufacturer_name"),
         drug_source_concept_id=F.col("target_concept_id"),
         target_concept_name=F.col("manufacturer_name"),
-    )).distinct()
+    ).distinct()
 
 
 def build_drug_exposure(procedures: DataFrame, visits: DataFrame, drug_lookup: DataFrame,
@@ -224,7 +215,7 @@ def build_drug_exposure(procedures: DataFrame, visits: DataFrame, drug_lookup: D
     """Procedure codes whose target is in the Drug domain, plus the vaccine exposures."""
     p = map_codes(linked_events(procedures.where(F.col("proceduretype").isNotNull()), visits),
                   drug_lookup, F.col("proceduretype"))
-    from_procedures = p.select(*_drug_columns(
+    from_procedures = _drug_rows(p,
         drug_exposure_id=surrogate_id("proc_id"),
         person_id=F.col("research_patient_key"),
         drug_concept_id=F.col("target_concept_id"),
@@ -236,7 +227,7 @@ def build_drug_exposure(procedures: DataFrame, visits: DataFrame, drug_lookup: D
         drug_source_value=pipe_join("proceduretype", "source_code_description"),
         drug_source_concept_id=F.col("source_concept_id"),
         target_concept_name=F.col("target_concept_name"),
-    ))
+    )
     return (from_procedures.unionByName(vaccine_rows.select(*from_procedures.columns))
             .distinct().select("*", _ts(run_ts)))
 
