@@ -92,8 +92,9 @@ class ReleaseParams:
     cutoff: _dt.date = DEFAULT_CUTOFF
     birth_year_cutoff: int = DEFAULT_CUTOFF.year
     vocabulary_version: str | None = None
-    # Largest lookup (rows) that joins may broadcast; larger ones are shuffled.
-    max_broadcast_rows: int = 2_000_000
+    # Largest lookup (rows) that joins may broadcast; larger ones are shuffled. Broadcast
+    # lookups are projected to a few columns (~100 bytes a row), so this caps them near 100 MB.
+    max_broadcast_rows: int = 1_000_000
     # Rows per file when compacting landed tables.
     rows_per_file: int = 4_000_000
     extra: dict = field(default_factory=dict)
