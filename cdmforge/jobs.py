@@ -19,7 +19,7 @@ from cdmforge.plans import quality as qa
 from cdmforge.plans import release as rl
 from cdmforge.plans.people import conflicting_demographics as _conflicting_demographics
 from cdmforge.plans.release import Release
-from cdmforge.sources.feeds import FeedFolder, table_path
+from cdmforge.sources.feeds import FeedFolder, stream_location, table_path
 from cdmforge.sources.store import fresh_root
 from cdmforge.streaming.labs import stream_stage_labs as _stream_stage_labs
 from cdmforge.streaming.tests import stream_test_measurements as _stream_test_measurements
@@ -328,22 +328,24 @@ def preview_measurements(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def stream_stage_labs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stage the lab feed's files as a stream into a fresh release; returns the staged table."""
     root = fresh_root(spark, "stream_labs")
-    return _stream_stage_labs(spark, feeds_dir, f"{root}/stage_labs", f"{root}/_checkpoints/labs",
-                              file_pattern="lab_file*.parquet")
+    source, pattern = stream_location(feeds_dir, "lab_file")
+    return _stream_stage_labs(spark, source, f"{root}/stage_labs", f"{root}/_checkpoints/labs",
+                              file_pattern=pattern)
 
 
 def stream_test_measurements(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Build test measurements from the test feed's files as a stream; returns the sink."""
     rel = open_release(spark, feeds_dir, "stream_tests")
     root = rel.store.root
+    source, pattern = stream_location(feeds_dir, "covid_test_file")
     return _stream_test_measurements(
-        spark, feeds_dir, f"{root}/test_measurement", f"{root}/_checkpoints/tests",
+        spark, source, f"{root}/test_measurement", f"{root}/_checkpoints/tests",
         people=rel.people(), corrections=rel.lookup("code_corrections"),
         loinc_lookup=rel.domain("LOINC", "Measurement"),
         result_lookup=rel.small(ms.qualitative_lookup(rel.table("qualitative_crosswalk"),
                                                       "calculated_test_result"),
                                 within="qualitative_crosswalk"),
-        file_pattern="covid_test_file*.parquet")
+        file_pattern=pattern)
 
 
 # --- keys ------------------------------------------------------------------------------------

@@ -7,6 +7,8 @@ columns in a delivery are ignored; a missing table or column fails fast with its
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -22,6 +24,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(folder: str, name: str) -> tuple[str, str | None]:
+    """Where a stream of a feed's files is read: ``(folder, file_pattern)``.
+
+    A feed stored as a directory of part files streams that directory; a feed stored as a
+    single file streams the files of ``folder`` whose names start with the feed's name (so
+    later deliveries such as ``lab_file_0002.parquet`` are picked up too)."""
+    path = table_path(folder, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return folder, f"{name}*.parquet"
+    return path, None
+
+
 def read_declared(spark: SparkSession, path: str, layout: str, name: str) -> DataFrame:
     """Read a Parquet table and project it onto ``layout`` (names matched case-insensitively)."""
     try:

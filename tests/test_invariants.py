@@ -24,7 +24,8 @@ def reshuffled(spark, sf001):
 
 
 @pytest.mark.parametrize("job", ["build_person", "build_observation", "build_measurement",
-                                 "observation_key_conflicts", "event_routing_summary"])
+                                 "observation_key_conflicts", "event_routing_summary",
+                                 "stream_stage_labs"])
 def test_job_ignores_row_order_and_file_split(spark, sf001, reshuffled, job):
     a = getattr(jobs, job)(spark, sf001)
     b = getattr(jobs, job)(spark, reshuffled)
