@@ -22,7 +22,7 @@ from cdmforge.plans import people as pp
 from cdmforge.plans import quality as qa
 from cdmforge.plans.staging import STAGE_TABLES, STAGERS
 from cdmforge.schemas import FEEDS, all_layouts, columns
-from cdmforge.sources.feeds import FeedFolder, read_declared
+from cdmforge.sources.feeds import FeedFolder, read_declared, table_path
 from cdmforge.sources.store import TableStore
 
 FEED_OF_STAGE = {v: k for k, v in STAGE_TABLES.items()}
@@ -68,8 +68,11 @@ class Release:
         return self.params.run_ts
 
     def raw(self, feed: str) -> DataFrame:
+        """A feed in its declared layout: the landed copy when the release lands feeds."""
         if self.land and feed in FEEDS:
-            return self.table(f"landed_{feed}")
+            name = f"landed_{feed}"
+            self.table(name)
+            return read_declared(self.spark, self.store.path(name), FEEDS[feed], name)
         return self.inputs.read(feed)
 
     def table(self, name: str) -> DataFrame:
@@ -201,7 +204,10 @@ def _stage(feed):
 
 
 def _landed(feed):
-    return lambda r: r.inputs.read(feed)
+    def build(r: Release) -> DataFrame:
+        r.inputs.read(feed)  # the feed and its declared columns must exist
+        return r.spark.read.parquet(table_path(r.inputs.folder, feed))
+    return build
 
 
 def _purged(name):
@@ -345,7 +351,10 @@ def ingest_snapshot(spark: SparkSession, feeds_dir: str, root: str,
     of each landed table."""
     inputs = FeedFolder(spark, feeds_dir)
     store = TableStore(spark, root)
-    frames = {feed: inputs.read(feed) for feed in FEEDS}  # validates every feed first
+    for feed in FEEDS:  # every feed and declared column must be present before landing any
+        inputs.read(feed)
+    # land each delivery as it is: all of its columns, types and rows
+    frames = {feed: spark.read.parquet(table_path(feeds_dir, feed)) for feed in FEEDS}
     rows = []
     for feed, df in frames.items():
         name = f"landed_{feed}"
