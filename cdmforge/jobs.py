@@ -295,6 +295,19 @@ def events_by_visit_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
     })
 
 
+def person_fact_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per person: visits, conditions, procedures, drugs and measurements, and the first and
+    last event dates, for cohort building and plausibility checks."""
+    rel = open_release(spark, feeds_dir, "person_facts", store=HUBS)
+    return qa.person_fact_summary(rel.table("person"), {
+        "visits": (rel.table("visit_occurrence"), "visit_start_date"),
+        "conditions": (rel.table("condition_occurrence_domain_map"), "condition_start_date"),
+        "procedures": (rel.table("procedure_occurrence"), "procedure_date"),
+        "drugs": (rel.table("drug_exposure"), "drug_exposure_start_date"),
+        "measurements": (rel.table("measurement"), "measurement_date"),
+    })
+
+
 def link_tests_to_visits(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each test of a known person with every visit of that person on its order date."""
     rel = open_release(spark, feeds_dir, "link_tests_to_visits")

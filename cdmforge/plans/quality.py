@@ -388,3 +388,28 @@ def events_by_visit_type(visits: DataFrame, facts: dict[str, DataFrame]) -> Data
         *[F.coalesce(F.sum(f"_n_{name}"), F.lit(0)).cast("bigint").alias(f"n_{name}")
           for name in facts],
     )
+
+
+def person_fact_summary(person: DataFrame, facts: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per person: fact rows of each table and the first and last event dates.
+
+    ``facts`` maps an output name to ``(table, date column)``. Each table is aggregated per
+    person on its own (partially, before the shuffle), the small per-person rows are unioned
+    and summed, so no fact table is joined. People without facts get zero counts."""
+    names = list(facts)
+    parts = [person_ids(person).select(
+        "person_id", *[F.lit(0).cast("bigint").alias(f"n_{n}") for n in names],
+        F.lit(None).cast("date").alias("_first"), F.lit(None).cast("date").alias("_last"))]
+    for name, (df, date_col) in facts.items():
+        counts = [(F.count(F.lit(1)) if n == name else F.lit(0)).cast("bigint").alias(f"n_{n}")
+                  for n in names]
+        parts.append(df.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(
+            *counts, F.min(date_col).alias("_first"), F.max(date_col).alias("_last")))
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    ids = person_ids(person).select(F.col("person_id").alias("_pid"))
+    summary = u.groupBy("person_id").agg(
+        *[F.sum(f"n_{n}").cast("bigint").alias(f"n_{n}") for n in names],
+        F.min("_first").alias("first_event_date"), F.max("_last").alias("last_event_date"))
+    return summary.join(ids, F.col("person_id") == F.col("_pid"), "left_semi")

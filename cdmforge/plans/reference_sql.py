@@ -552,6 +552,23 @@ EVENTS_BY_VISIT_TYPE_SQL = with_ctes(*_RELEASE_CTES, body=(
                for cte, t in (("cond", "c"), ("proc", "p"), ("drug", "d"), ("measurement", "m")))
     + " GROUP BY v.visit_concept_id"))
 
+_PERSON_FACTS = (("visits", "visits", "visit_start_date"),
+                 ("conditions", "cond", "condition_start_date"),
+                 ("procedures", "proc", "procedure_date"),
+                 ("drugs", "drug", "drug_exposure_start_date"),
+                 ("measurements", "measurement", "measurement_date"))
+
+PERSON_FACT_SUMMARY_SQL = with_ctes(*_RELEASE_CTES, body=(
+    "SELECT p.person_id, " + ", ".join(
+        f"coalesce((SELECT count(*) FROM {cte} f WHERE f.person_id = p.person_id), 0) AS n_{n}"
+        for n, cte, _ in _PERSON_FACTS)
+    + ", (SELECT min(d) FROM (" + " UNION ALL ".join(
+        f"SELECT {col} AS d FROM {cte} f WHERE f.person_id = p.person_id"
+        for _, cte, col in _PERSON_FACTS) + ")) AS first_event_date"
+    + ", (SELECT max(d) FROM (" + " UNION ALL ".join(
+        f"SELECT {col} AS d FROM {cte} f WHERE f.person_id = p.person_id"
+        for _, cte, col in _PERSON_FACTS) + ")) AS last_event_date FROM pids p"))
+
 REFERENCE_SQL = {
     "stage_patients": STAGED_PATIENTS_SQL,
     "stage_visits": STAGED_VISITS_SQL,
@@ -618,6 +635,7 @@ REFERENCE_SQL = {
     "stream_test_measurements": TEST_MEASUREMENTS_SQL,
     "measurement_value_profile": MEASUREMENT_VALUE_PROFILE_SQL,
     "events_by_visit_type": EVENTS_BY_VISIT_TYPE_SQL,
+    "person_fact_summary": PERSON_FACT_SUMMARY_SQL,
 }
 
 COHORT_CONCEPTS_SQL = ", ".join(str(c) for c in COVID_COHORT_CONCEPTS)
