@@ -50,11 +50,12 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame
     """``id, items``: the benchmark items that share a fingerprint with a document."""
     items = _benchmark_fingerprints(benchmark, window)
     bits = (items.select("n_words", F.shiftrightunsigned("fingerprint", 64 - BITS).cast("int").alias("bit"))
-            .distinct().toPandas())
+            .distinct().toArrow())
+    lengths, places = (bits[name].to_numpy() for name in ("n_words", "bit"))
     maps = {}
-    for n, own in bits.groupby("n_words")["bit"]:
+    for n in np.unique(lengths):
         maps[int(n)] = np.zeros(1 << BITS, dtype=bool)
-        maps[int(n)][own.to_numpy()] = True
+        maps[int(n)][places[lengths == n]] = True
     maps = docs.sparkSession.sparkContext.broadcast(maps)
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

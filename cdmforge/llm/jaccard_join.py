@@ -25,11 +25,13 @@ from cdmforge.llm.workspace import Workspace
 
 #: Rare shingles that two similar documents must share, and so must a document and the union of a group.
 OVERLAP = 3
-#: Common shingles come last in the order of rarity. They are those found COMMON_TIMES in COMMON_WORDS words; at
-#: most COMMON_MOST are kept, the most frequent. Any order gives the same links, these numbers only affect speed.
-COMMON_TIMES, COMMON_WORDS, COMMON_MOST = 3, 2_000_000, 500_000
-#: Rounds in which one pair stands for all pairs between two groups.
-GROUPING_ROUNDS = 2
+#: Common shingles come last in the order of rarity. Each run of COMMON_WORDS words reports those that it has in
+#: two texts or more, and about COMMON_MOST are kept, the most frequent. Any order gives the same links; these
+#: numbers only affect speed.
+COMMON_WORDS, COMMON_MOST = 4_000_000, 1_000_000
+#: Rounds in which each document meets one member of another group, and members of an opened group that a
+#: document is compared with before all others. Documents that link early need no further comparisons.
+GROUPING_ROUNDS, FIRST_MEMBERS = 2, 16
 
 
 def _shingles(texts: pa.Array, words_each: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -52,27 +54,38 @@ def _name(shingles: np.ndarray) -> int:
 
 def _common_shingles(rows: DataFrame, words_each: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held: dict[int, np.ndarray] = {}  # copies of a text count once
 
         def frequent() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= COMMON_TIMES
-            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])],
+            found, times = np.unique(np.concatenate([*held.values()]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found[times > 1].view(np.int64)), pa.array(times[times > 1])],
                                               ["shingle", "times"])
 
+        size = 0
         for batch in batches:
-            for _, own in _shingles(batch.column(1), words_each):
-                held.append(own)
-                size += len(own)
+            for _, own in _shingles(batch.column(0), words_each):
+                if (name := _name(own)) not in held:
+                    held[name] = own
+                    size += len(own)
                 if size >= COMMON_WORDS:
                     yield frequent()
-                    held, size = [], 0
+                    held, size = {}, 0
         if held:
             yield frequent()
 
-    top = (rows.mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
-           .orderBy(F.desc("times"), "shingle").limit(COMMON_MOST).select("shingle").toPandas())
-    return np.sort(top["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+    space = Workspace(rows.sparkSession, "common")
+    counts = space.save("counts", rows.select("text").mapInArrow(count, "shingle long, times long")
+                        .groupBy("shingle").agg(F.sum("times").alias("times")))
+    # The histogram of counts, cut at 1000, tells which are frequent enough.
+    steps = counts.groupBy(F.least("times", F.lit(1000)).alias("times")).agg(F.count(F.lit(1)).alias("n")).collect()
+    least, kept = 1000, 0
+    for step in sorted(steps, reverse=True):
+        if (kept := kept + step.n) > COMMON_MOST:
+            break
+        least = step.times
+    top = counts.where(F.col("times") >= least).select("shingle").toArrow()
+    space.drop("counts")
+    return np.sort(top["shingle"].to_numpy().view(np.uint64))
 
 
 def _least_common(size: int, similarity: int) -> int:
@@ -99,35 +112,46 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(rows, words_each))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Size and name of each set, and its rarest shingles."""
+        """Size and name of each set."""
+        for batch in batches:
+            own = [(len(s), _name(s) if len(s) else None) for _, s in _shingles(batch.column(1), words_each)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in own], pa.int64()),
+                                              pa.array([name for _, name in own], pa.int64())], ["id", "size", "name"])
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles of each set that are stored, a row for each."""
         hot = common.value
         for batch in batches:
-            sizes, names, rare = [], [], []
-            for _, own in _shingles(batch.column(1), words_each):
+            names, sizes, rare = [], [], []
+            for _, own in _shingles(batch.column(0), words_each):
+                names.append(_name(own))
                 sizes.append(len(own))
-                names.append(_name(own) if len(own) else None)
                 if len(hot):
                     is_common = hot[np.minimum(np.searchsorted(hot, own), len(hot) - 1)] == own
                     own = np.concatenate([own[~is_common], own[is_common]])
-                rare.append(own[:sizes[-1] - _least_common(sizes[-1], similarity) + OVERLAP].view(np.int64))
-            ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
+                rare.append(own[:sizes[-1] - _least_common(sizes[-1], similarity) + OVERLAP] if sizes[-1] else own)
+            times = [len(own) for own in rare]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))],
-                ["id", "size", "name", "rare"])
+                [pa.array(np.repeat(np.array(names, dtype=np.int64), times)), pa.array(np.repeat(np.array(sizes, dtype=np.int32), times)),
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *rare]).view(np.int64))], ["name", "size", "shingle"])
 
-    sets = space.save("sets", rows.mapInArrow(measure, f"id {id_type}, size long, name long, rare array<long>"))
+    sets = space.save("sets", rows.mapInArrow(measure, f"id {id_type}, size long, name long"))
     # Only shingles found in more than one set can lead to a link.
     by_shingle = Window.partitionBy("shingle")
-    shared = space.save("shared", sets.where(F.col("name").isNotNull())
-                        .groupBy("name").agg(F.first("size").alias("size"), F.first("rare").alias("rare"))
-                        .select("name", "size", F.explode("rare").alias("shingle"))
+    shared = space.save("shared", rows.select("text").mapInArrow(rarest, "name long, size int, shingle long")
                         .withColumns({"low": F.min("name").over(by_shingle), "high": F.max("name").over(by_shingle)})
-                        .where(F.col("low") != F.col("high")).select("name", "size", "shingle"))
+                        .where(F.col("low") != F.col("high")).select("name", "size", "shingle").dropDuplicates(["shingle", "name"]))
     needed = F.least(F.lit(OVERLAP), F.ceil(F.col("size") * similarity / 100))
     able = shared.groupBy("name", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
-    owners = (sets.join(able.select("name"), "name").groupBy("name").agg(F.min("id").alias("id")))
-    texts = space.save("texts", rows.join(owners, "id").dropDuplicates(["name"]).select("name", "text"))
+    owners = sets.join(able.select("name"), "name").groupBy("name").agg(F.min("id").alias("id"))
+
+    def own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows whose text has the named set; another row with the same id may not."""
+        for batch in batches:
+            names = [_name(own) for _, own in _shingles(batch.column(1), words_each)]
+            yield batch.filter(pa.array(np.array(names, dtype=np.int64) == batch.column(0).to_numpy()))
+
+    texts = space.save("texts", rows.join(owners, "id").select("name", "text").mapInArrow(own_texts, "name long, text string"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose whole texts are similar enough."""
@@ -147,33 +171,53 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
     def similar_size(a: str, b: str):
         return (F.col(a) * 100 >= F.col(b) * similarity) & (F.col(b) * 100 >= F.col(a) * similarity)
 
+    def enough_shared(n: str, a: str, b: str):
+        """Whether two sets with ``n`` rare shingles in common can be similar at all.
+
+        What else they share lies behind the rare shingles of one of them.
+        """
+        overlap = F.ceil((F.col(a) + F.col(b)) * similarity / (100 + similarity))
+        behind = F.greatest(F.lit(0), F.ceil(F.greatest(a, b) * similarity / 100) - OVERLAP)
+        return F.col(n) + behind >= overlap
+
+    def meet_one(grouped: DataFrame, turn: int) -> DataFrame:
+        """For each shingle, every document that has it meets one of another group, in each turn another one."""
+        first = grouped.groupBy("shingle").agg(
+            F.min(F.struct(F.xxhash64("name", F.lit(turn)).alias("turn"), "group", "name", "size")).alias("first"))
+        return (grouped.join(first, "shingle").where(F.col("group") != F.col("first.group"))
+                .where(similar_size("size", "first.size"))
+                .groupBy("name", "size", F.col("first.group").alias("other"), F.col("first.name").alias("b"),
+                         F.col("first.size").alias("size_b"))
+                .agg(F.count(F.lit(1)).alias("n")).where(enough_shared("n", "size", "size_b"))
+                .groupBy(F.col("name").alias("a"), "other").agg(F.max(F.struct("n", "b")).alias("best"))
+                .select("a", "best.b"))
+
+    def open_groups(grouped: DataFrame, some: bool) -> DataFrame:
+        """Each document with the members, or some of them, of the groups whose union it shares enough with."""
+        # The matrix: each shingle with the groups whose union holds it, and the sizes of the members that do.
+        matrix = grouped.groupBy("shingle", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+        opened = (grouped.withColumnRenamed("group", "own").join(matrix, "shingle")
+                  .where((F.col("own") != F.col("group")) & (F.col("most") * 100 >= F.col("size") * similarity)
+                         & (F.col("size") * 100 >= F.col("least") * similarity))
+                  .groupBy("name", "size", "group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed))
+        members = grouped.select(F.col("name").alias("b"), F.col("size").alias("size_b"), "group").distinct()
+        if some:
+            sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / FIRST_MEMBERS).alias("parts"))
+            members = members.join(sizes, "group").where(F.pmod(F.xxhash64("b"), "parts") == 0)
+        pair = F.col("name") != F.col("b") if some else F.col("name") < F.col("b")
+        return (opened.join(members, "group")
+                .where(pair & similar_size("size", "size_b") & enough_shared("n", "size", "size_b"))
+                .select(F.col("name").alias("a"), "b"))
+
+    steps = [lambda grouped, turn=turn: meet_one(grouped, turn) for turn in range(GROUPING_ROUNDS)]
+    steps += [lambda grouped: open_groups(grouped, some=True), lambda grouped: open_groups(grouped, some=False)]
     links, grouped = None, shared.withColumn("group", F.col("name"))
-    for step in range(GROUPING_ROUNDS):
-        # For each shingle, every group that has it meets the first such group, each by one member.
-        members = grouped.groupBy("shingle", "group").agg(F.min(F.struct("name", "size")).alias("member"))
-        first = members.groupBy("shingle").agg(F.min(F.struct("group", "member")).alias("first"))
-        meetings = (members.join(first, "shingle").where(F.col("group") != F.col("first.group"))
-                    .select("group", F.col("first.group").alias("other"), F.col("member.name").alias("a"),
-                            F.col("member.size").alias("size"), F.col("first.member.name").alias("b"),
-                            F.col("first.member.size").alias("size_b"))
-                    .where(similar_size("size", "size_b"))
-                    .groupBy("group", "other", "a", "b", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
-                    .groupBy("group", "other").agg(F.max(F.struct("n", "a", "b")).alias("best")).select("best.a", "best.b"))
-        found = space.save(f"links{step}", verify(meetings))
+    for number, step in enumerate(steps):
+        found = space.save(f"links{number}", verify(step(grouped)))
         links = found if links is None else links.union(found)
-        groups = space.save(f"groups{step}", connected_components(links))
+        groups = connected_components(links)
         grouped = (shared.join(groups.withColumnRenamed("node", "name"), "name", "left")
                    .select("name", "size", "shingle", F.coalesce("component", "name").alias("group")))
-    # The matrix: each shingle with the groups whose union holds it, and the sizes of the members that do.
-    matrix = grouped.groupBy("shingle", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    opened = (grouped.withColumnRenamed("group", "own").join(matrix, "shingle")
-              .where((F.col("own") != F.col("group")) & (F.col("most") * 100 >= F.col("size") * similarity)
-                     & (F.col("size") * 100 >= F.col("least") * similarity))
-              .groupBy("name", "size", "group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed))
-    members = grouped.select(F.col("name").alias("b"), F.col("size").alias("size_b"), "group").distinct()
-    rest = space.save("rest", verify(opened.join(members, "group").where((F.col("name") < F.col("b")) & similar_size("size", "size_b"))
-                                     .select(F.col("name").alias("a"), "b")))
-    groups = connected_components(links.union(rest))
     named = (sets.select("id", "size", "name").join(groups.withColumnRenamed("node", "name"), "name", "left")
              .withColumn("component", F.coalesce("component", "name")))
     smallest = named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("id").alias("component_id"))
