@@ -31,7 +31,7 @@ OVERLAP = 3
 COMMON_WORDS, COMMON_MOST = 4_000_000, 1_000_000
 #: Rounds in which each document meets one member of another group, and members of an opened group that a
 #: document is compared with before all others. Documents that link early need no further comparisons.
-GROUPING_ROUNDS, FIRST_MEMBERS = 2, 16
+GROUPING_ROUNDS, FIRST_MEMBERS = 1, 16
 
 
 def _shingles(texts: pa.Array, words_each: int) -> Iterator[tuple[int, np.ndarray]]:
