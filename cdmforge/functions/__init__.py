@@ -16,11 +16,11 @@ from cdmforge.functions.recode import (
     visit_concept,
     visit_concept_name,
 )
-from cdmforge.functions.text import count_label, dotted_code, is_blank, pipe_join
+from cdmforge.functions.text import count_label, dotted_code, is_blank, pipe_join, plain_number
 
 __all__ = [
     "as_key_text", "content_hash60", "count_label", "dotted_code", "gender_concept",
     "is_blank", "iso_date", "map_values", "md5_hex", "midnight", "natural_key", "pipe_join",
-    "strict_us_date", "surrogate_id", "time_of_day", "vaccine_concept", "vaccine_name",
+    "plain_number",    "strict_us_date", "surrogate_id", "time_of_day", "vaccine_concept", "vaccine_name",
     "visit_concept", "visit_concept_name",
 ]

@@ -36,5 +36,8 @@ def midnight(c) -> Column:
 
 
 def time_of_day(c) -> Column:
-    """Time of day of a timestamp as 24-hour ``HH:mm:ss`` text."""
-    return F.date_format(_col(c), "HH:mm:ss")
+    """Time of day of a timestamp as 24-hour ``HH:mm:ss`` text.
+
+    It is cut from the timestamp's own text: formatting would move a time that the session's zone
+    skips, as when clocks go forward."""
+    return F.substring(_col(c).cast("string"), 12, 8)

@@ -69,3 +69,11 @@ def count_label(c) -> Column:
         F.lpad((h % 100).cast("string"), 2, "0"), suffix,
     )
     return F.when(n.isNull(), F.lit(None)).when(n < 0, F.concat(F.lit("-"), body)).otherwise(body)
+
+
+def plain_number(name: str) -> Column:
+    """Text holding only a decimal number, blanks around it ignored, as a float; else NULL.
+
+    A bare cast would also take type suffixes (``5f``), ``NaN`` and ``Infinity``."""
+    text = F.trim(F.col(name))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("float"))

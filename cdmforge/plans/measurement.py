@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdmforge.config import FACT_TYPE_CONCEPT_ID
-from cdmforge.functions import content_hash60, pipe_join, time_of_day
+from cdmforge.functions import content_hash60, pipe_join, plain_number, time_of_day
 from cdmforge.operators.linking import attach_visit, require_person
 from cdmforge.operators.skew import join_splitting_hot_keys
 from cdmforge.schemas import CDM_TABLES, columns
@@ -60,7 +60,7 @@ def build_lab_measurements(labs: DataFrame, visits: DataFrame, loinc_lookup: Dat
         measurement_datetime=F.col("dateissued"),
         measurement_time=time_of_day("dateissued"),
         measurement_type_concept_id=F.lit(FACT_TYPE_CONCEPT_ID),
-        value_as_number=F.expr("try_cast(trim(valuequantity) as float)"),
+        value_as_number=plain_number("valuequantity"),
         value_as_concept_id=F.col("_qconcept"),
         unit_concept_id=F.lit(0),
         visit_occurrence_id=F.col("visitsid_reference_key"),

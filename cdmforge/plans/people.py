@@ -41,7 +41,7 @@ def patient_gender_rows(patients: DataFrame, supplement: DataFrame) -> DataFrame
     ``mapped_gender`` prefers the supplement's text; ``gender_concept_id`` prefers the patient
     file's recognised gender, then the supplement's, else 0. The supplement is read raw.
     """
-    s = supplement.select(F.col(KEY).alias("_skey"), F.col("gender").alias("_sgender"))
+    s = supplement.select(F.col(KEY).alias("_skey"), F.col("gender").alias("_sgender")).distinct()
     j = patients.join(s, F.col(KEY) == F.col("_skey"), "left")
     return j.select(
         *patients.columns,

@@ -375,13 +375,16 @@ def measurement_value_profile(measurement: DataFrame) -> DataFrame:
 
 def events_by_visit_type(visits: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
     """Per visit concept: visits, people and the fact rows of each table linked to those
-    visits. Facts are counted per visit first, so the join sees one row per visit."""
-    out = visits.select("visit_occurrence_id", "person_id", "visit_concept_id")
+    visits. Visit ids may repeat between people, so a visit is a person's visit id; rows of one
+    visit count once. Facts are counted per visit first, so the join sees one row per visit."""
+    out = visits.select("visit_occurrence_id", "person_id", "visit_concept_id").distinct()
     for name, df in facts.items():
         per_visit = (df.where(F.col("visit_occurrence_id").isNotNull())
-                     .groupBy(F.col("visit_occurrence_id").alias(f"_v_{name}"))
+                     .groupBy(F.col("visit_occurrence_id").alias(f"_v_{name}"),
+                              F.col("person_id").alias(f"_p_{name}"))
                      .agg(F.count(F.lit(1)).alias(f"_n_{name}")))
-        out = out.join(per_visit, F.col("visit_occurrence_id") == F.col(f"_v_{name}"), "left")
+        out = out.join(per_visit, (F.col("visit_occurrence_id") == F.col(f"_v_{name}"))
+                       & (F.col("person_id") == F.col(f"_p_{name}")), "left")
     return out.groupBy("visit_concept_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_visits"),
         F.count_distinct("person_id").cast("bigint").alias("n_people"),
@@ -393,7 +396,8 @@ def events_by_visit_type(visits: DataFrame, facts: dict[str, DataFrame]) -> Data
 def person_fact_summary(person: DataFrame, facts: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per person: fact rows of each table and the first and last event dates.
 
-    ``facts`` maps an output name to ``(table, date column)``. Each table is aggregated per
+    ``facts`` maps an output name to ``(table, date column)``. Rows of ``visits`` that share a visit id
+    are one visit. Each table is aggregated per
     person on its own (partially, before the shuffle), the small per-person rows are unioned
     and summed, so no fact table is joined. People without facts get zero counts."""
     names = list(facts)
@@ -401,7 +405,8 @@ def person_fact_summary(person: DataFrame, facts: dict[str, tuple[DataFrame, str
         "person_id", *[F.lit(0).cast("bigint").alias(f"n_{n}") for n in names],
         F.lit(None).cast("date").alias("_first"), F.lit(None).cast("date").alias("_last"))]
     for name, (df, date_col) in facts.items():
-        counts = [(F.count(F.lit(1)) if n == name else F.lit(0)).cast("bigint").alias(f"n_{n}")
+        events = F.count_distinct("visit_occurrence_id") if name == "visits" else F.count(F.lit(1))
+        counts = [(events if n == name else F.lit(0)).cast("bigint").alias(f"n_{n}")
                   for n in names]
         parts.append(df.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(
             *counts, F.min(date_col).alias("_first"), F.max(date_col).alias("_last")))

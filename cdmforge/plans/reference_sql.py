@@ -546,9 +546,9 @@ EVENTS_BY_VISIT_TYPE_SQL = with_ctes(*_RELEASE_CTES, body=(
     "SELECT v.visit_concept_id, count(*) AS n_visits, count(DISTINCT v.person_id) AS n_people, "
     + ", ".join(f"coalesce(sum({t}.n), 0) AS n_{name}" for name, t in (
         ("conditions", "c"), ("procedures", "p"), ("drugs", "d"), ("measurements", "m")))
-    + " FROM visits v "
-    + " ".join(f"LEFT JOIN (SELECT visit_occurrence_id AS vid, count(*) AS n FROM {cte} WHERE "
-               f"visit_occurrence_id IS NOT NULL GROUP BY 1) {t} ON v.visit_occurrence_id = {t}.vid"
+    + " FROM (SELECT DISTINCT visit_occurrence_id, person_id, visit_concept_id FROM visits) v "
+    + " ".join(f"LEFT JOIN (SELECT visit_occurrence_id AS vid, person_id AS pid, count(*) AS n FROM {cte} "
+               f"GROUP BY 1, 2) {t} ON v.visit_occurrence_id = {t}.vid AND v.person_id = {t}.pid"
                for cte, t in (("cond", "c"), ("proc", "p"), ("drug", "d"), ("measurement", "m")))
     + " GROUP BY v.visit_concept_id"))
 
@@ -560,7 +560,7 @@ _PERSON_FACTS = (("visits", "visits", "visit_start_date"),
 
 PERSON_FACT_SUMMARY_SQL = with_ctes(*_RELEASE_CTES, body=(
     "SELECT p.person_id, " + ", ".join(
-        f"coalesce((SELECT count(*) FROM {cte} f WHERE f.person_id = p.person_id), 0) AS n_{n}"
+        f"coalesce((SELECT count({'DISTINCT visit_occurrence_id' if n == 'visits' else '*'}) FROM {cte} f WHERE f.person_id = p.person_id), 0) AS n_{n}"
         for n, cte, _ in _PERSON_FACTS)
     + ", (SELECT min(d) FROM (" + " UNION ALL ".join(
         f"SELECT {col} AS d FROM {cte} f WHERE f.person_id = p.person_id"

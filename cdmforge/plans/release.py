@@ -80,7 +80,7 @@ class Release:
         if name in self._tables:
             return self._tables[name]
         if self.store.is_complete(name):
-            df = self.store.read(name)
+            df = self.store.read(name, all_layouts().get(name))
         else:
             builder = BUILDERS.get(name)
             if builder is None:
@@ -121,13 +121,21 @@ class Release:
         return person_ids(self.table("person"))
 
     def previous_table(self, name: str, supplied: str | None = None) -> DataFrame | None:
-        """A curated table of the previous release, else the copy supplied with the load."""
-        if self.previous is not None and self.previous.exists(name):
+        """A curated table of the previous release, else the copy supplied with the load.
+
+        A release that stopped early holds empty tables that were never filled; only tables it
+        has finished are inherited. An empty one gives way to a supplied copy."""
+        if self.previous is not None and self.previous.is_complete(name):
             layout = all_layouts()[name]
-            return read_declared(self.spark, self.previous.path(name), layout, name)
-        if supplied is None:
-            return None
-        if supplied in ("care_site", "unit_of_measure_map", "vocabulary"):
+            inherited = read_declared(self.spark, self.previous.path(name), layout, name)
+            if supplied is None or not inherited.isEmpty():
+                return inherited
+            copy = self.supplied_table(supplied)
+            return inherited if copy is None else copy
+        return None if supplied is None else self.supplied_table(supplied)
+
+    def supplied_table(self, supplied: str) -> DataFrame | None:
+        if supplied in ("care_site", "unit_code_map", "vocabulary"):
             return self.inputs.read_optional(supplied)
         return self.inputs.read(supplied)
 
@@ -159,14 +167,19 @@ class Release:
         after = {t: self.table(f"purged_{t}") for t in PURGED}
         return qa.purge_counts(before, after)
 
-    def publish(self, published_root: str) -> DataFrame:
+    def publish(self, published_root: str, resume: bool = False) -> DataFrame:
         """Copy the published tables (purged versions where a purge applies) into
-        ``published_root``, replacing earlier copies; return their row counts."""
+        ``published_root``, replacing earlier copies; return their row counts. With ``resume``, copies
+        that a stopped run of this release has finished stay as they are."""
         dest = TableStore(self.spark, published_root)
         rows = []
         for name in PUBLISHED_TABLES:
+            if resume and self.store.is_complete(f"published_{name}"):
+                rows.append((name, dest.rows(name)))
+                continue
             src = self.table(f"purged_{name}") if name in PURGED else self.source_table(name)
             dest.write(name, src)
+            self.store.mark_complete(f"published_{name}")
             rows.append((name, dest.rows(name)))
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -282,7 +295,7 @@ BUILDERS = {
     "vaccine_crosswalk": lambda r: xw.build_vaccine_crosswalk(r.raw("vaccination_file"),
                                                               r.run_ts),
     "unit_crosswalk": lambda r: xw.carry_forward(
-        r.inherited("unit_crosswalk", "unit_of_measure_map"), r.run_ts),
+        r.inherited("unit_crosswalk", "unit_code_map"), r.run_ts),
     "care_site": lambda r: xw.carry_forward(r.inherited("care_site", "care_site")),
     "vocabulary_version": _vocabulary_version,
     # people and visits
@@ -345,10 +358,10 @@ BUILDERS = {
 # --- landing, compaction and release bookkeeping ---------------------------------------------
 
 def ingest_snapshot(spark: SparkSession, feeds_dir: str, root: str,
-                    rows_per_file: int = 4_000_000) -> DataFrame:
+                    rows_per_file: int = 4_000_000, resume: bool = False) -> DataFrame:
     """Land every raw feed unchanged as ``landed_<feed>`` (replacing earlier copies), written
-    as few large files; fails if a feed or a declared column is missing. Returns the row count
-    of each landed table."""
+    as few large files; fails if a feed or a declared column is missing. With ``resume``, feeds
+    already landed stay as they are. Returns the row count of each landed table."""
     inputs = FeedFolder(spark, feeds_dir)
     store = TableStore(spark, root)
     for feed in FEEDS:  # every feed and declared column must be present before landing any
@@ -358,15 +371,19 @@ def ingest_snapshot(spark: SparkSession, feeds_dir: str, root: str,
     rows = []
     for feed, df in frames.items():
         name = f"landed_{feed}"
+        if resume and store.is_complete(name):
+            rows.append((feed, store.rows(name)))
+            continue
         store.write(name, compacted(df, df.count(), rows_per_file))
         rows.append((feed, store.rows(name)))
     return spark.createDataFrame(rows, "feed string, row_count bigint")
 
 
 def compacted(df: DataFrame, n_rows: int, rows_per_file: int) -> DataFrame:
-    """``df`` spread evenly over ``ceil(n_rows / rows_per_file)`` partitions (one file each)."""
-    n_files = max(1, -(-n_rows // rows_per_file))
-    return df.repartition(n_files)
+    """``df``, read from files, merged into at most ``ceil(n_rows / rows_per_file)`` partitions (one
+    file each) and never more than it was read from. Merging moves no rows between machines."""
+    n_files = max(1, min(-(-n_rows // rows_per_file), len(df.inputFiles())))
+    return df.coalesce(n_files)
 
 
 def compact_table(spark: SparkSession, src_path: str, dest_path: str,
@@ -418,7 +435,7 @@ def run_release(spark: SparkSession, feeds_dir: str, root: str,
         create_release_tables(spark, root, replace=False)
         store.mark_complete("_namespace")
     if not all(store.is_complete(f"landed_{f}") for f in FEEDS):
-        ingest_snapshot(spark, feeds_dir, root, params.rows_per_file)
+        ingest_snapshot(spark, feeds_dir, root, params.rows_per_file, resume=True)
         store._done = None
     rel = Release(spark, feeds_dir, root, params, previous_root, land=True)
     order = (
@@ -437,6 +454,6 @@ def run_release(spark: SparkSession, feeds_dir: str, root: str,
         rel.table(name)
     published = published_root or f"{root.rstrip('/')}_published"
     if not store.is_complete("_published"):
-        rel.publish(published)
+        rel.publish(published, resume=True)
         store.mark_complete("_published")
     return rel.table("manifest")

@@ -64,18 +64,18 @@ REFERENCE_TABLES = {
     "test_code_correction": "lab_name string, corrected_code string, run_timestamp timestamp",
 }
 
-# Curated lookups that a previous release may hand on but that no load supplies.
+# Curated lookups that a load may supply or omit.
 OPTIONAL_LOOKUPS = {
     "care_site": (
         "care_site_id int, care_site_name string, place_of_service_concept_id int, "
         "location_id bigint, care_site_source_value string, place_of_service_source_value string"
     ),
-    "unit_of_measure_map": (
+    "unit_code_map": (
         "cdm_source string, cdm_tbl string, cdm_tbl_column_name string, src_code string, "
         "src_cd_description string, target_concept_id int, target_concept_name string, "
         "target_domain_id string, target_vocabulary_id string, target_concept_class_id string, "
         "target_standard_concept string, target_concept_code string, "
-        "target_tbl_column_name string, run_timestamp timestamp"
+        "target_tbl_column_name string"
     ),
     "vocabulary": "vocabulary_id string, vocabulary_name string, vocabulary_version string",
 }
@@ -212,7 +212,7 @@ BOOKKEEPING_TABLES = {
         "manufacturer_id bigint, manufacturer string, manufacturer_name string, "
         "target_concept_id int, target_domain_id string, run_timestamp timestamp"
     ),
-    "unit_crosswalk": OPTIONAL_LOOKUPS["unit_of_measure_map"],
+    "unit_crosswalk": OPTIONAL_LOOKUPS["unit_code_map"] + ", run_timestamp timestamp",
     "code_corrections": REFERENCE_TABLES["test_code_correction"],
     "cdm_source": (
         "cdm_source_name string, cdm_source_abbreviation string, cdm_holder string, "

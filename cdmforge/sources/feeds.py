@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cdmforge.schemas import FEEDS, OPTIONAL_LOOKUPS, REFERENCE_TABLES, columns
+from cdmforge.sources.store import path_exists
 
 
 class MissingInputError(ValueError):
@@ -69,11 +70,10 @@ class FeedFolder:
 
     def read_optional(self, name: str) -> DataFrame | None:
         """A curated lookup that loads may omit (care sites, unit map, vocabulary)."""
-        try:
-            return read_declared(self.spark, table_path(self.folder, name),
-                                 OPTIONAL_LOOKUPS[name], name)
-        except MissingInputError:
+        path = table_path(self.folder, name)
+        if not path_exists(self.spark, path):
             return None
+        return read_declared(self.spark, path, OPTIONAL_LOOKUPS[name], name)
 
     def feeds(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in FEEDS}

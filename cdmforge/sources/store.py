@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 PROGRESS = "_progress"
@@ -41,6 +42,12 @@ def fresh_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cdmforge/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 class TableStore:
     """Parquet tables named ``<root>/<name>``."""
 
@@ -55,14 +62,17 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        return path_exists(self.spark, self.path(name))
+
+    def read(self, name: str, layout: StructType | str | None = None) -> DataFrame:
+        """The stored table. An empty partitioned table has no file that tells its columns; it is
+        read by ``layout``."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
+            return self.spark.read.parquet(self.path(name))
         except AnalysisException:
-            return False
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+            if layout is None or not self.exists(name):
+                raise
+            return self.spark.createDataFrame([], layout)
 
     def write(self, name: str, df: DataFrame, partition_by=(), mode: str = "overwrite") -> DataFrame:
         """Write ``df`` as table ``name``, mark it complete and return it read back (which
@@ -79,12 +89,12 @@ class TableStore:
             if n is not None:
                 self._rows[name] = int(n)
         self.mark_complete(name)
-        return self.read(name)
+        return self.read(name, df.schema)
 
     def rows(self, name: str) -> int:
         """Row count of a written table (Parquet answers it from file footers)."""
         if name not in self._rows:
-            self._rows[name] = self.read(name).count()
+            self._rows[name] = self.read(name, "n int").count()
         return self._rows[name]
 
     # --- progress log -------------------------------------------------------------------------
