@@ -29,9 +29,9 @@ OVERLAP = 3
 #: two texts or more, and about COMMON_MOST are kept, the most frequent. Any order gives the same links; these
 #: numbers only affect speed.
 COMMON_WORDS, COMMON_MOST = 4_000_000, 1_000_000
-#: Rounds in which each document meets one member of another group, and members of an opened group that a
-#: document is compared with before all others. Documents that link early need no further comparisons.
-GROUPING_ROUNDS, FIRST_MEMBERS = 1, 16
+#: Rounds in which each document meets one member of another group, and members of each group that are compared
+#: before all others. Documents that link early need no further comparisons.
+GROUPING_ROUNDS, FIRST_MEMBERS = 1, 64
 
 
 def _shingles(texts: pa.Array, words_each: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -193,7 +193,14 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
                 .select("a", "best.b"))
 
     def open_groups(grouped: DataFrame, some: bool) -> DataFrame:
-        """Each document with the members, or some of them, of the groups whose union it shares enough with."""
+        """Each document with the members of the groups whose union it shares enough with.
+
+        With ``some``, only the first members of each group take part, on both sides.
+        """
+        if some:
+            sizes = (grouped.select("name", "group").distinct().groupBy("group")
+                     .agg(F.ceil(F.count(F.lit(1)) / FIRST_MEMBERS).alias("parts")))
+            grouped = grouped.join(sizes, "group").where(F.pmod(F.xxhash64("name"), "parts") == 0).drop("parts")
         # The matrix: each shingle with the groups whose union holds it, and the sizes of the members that do.
         matrix = grouped.groupBy("shingle", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
         opened = (grouped.withColumnRenamed("group", "own").join(matrix, "shingle")
@@ -201,12 +208,8 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
                          & (F.col("size") * 100 >= F.col("least") * similarity))
                   .groupBy("name", "size", "group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed))
         members = grouped.select(F.col("name").alias("b"), F.col("size").alias("size_b"), "group").distinct()
-        if some:
-            sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / FIRST_MEMBERS).alias("parts"))
-            members = members.join(sizes, "group").where(F.pmod(F.xxhash64("b"), "parts") == 0)
-        pair = F.col("name") != F.col("b") if some else F.col("name") < F.col("b")
         return (opened.join(members, "group")
-                .where(pair & similar_size("size", "size_b") & enough_shared("n", "size", "size_b"))
+                .where((F.col("name") < F.col("b")) & similar_size("size", "size_b") & enough_shared("n", "size", "size_b"))
                 .select(F.col("name").alias("a"), "b"))
 
     steps = [lambda grouped, turn=turn: meet_one(grouped, turn) for turn in range(GROUPING_ROUNDS)]
