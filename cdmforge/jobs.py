@@ -17,6 +17,7 @@ from cdmforge.functions import dotted_code
 from cdmforge.plans import measurement as ms
 from cdmforge.plans import quality as qa
 from cdmforge.plans import release as rl
+from cdmforge.plans import research as rs
 from cdmforge.plans.people import conflicting_demographics as _conflicting_demographics
 from cdmforge.plans.release import Release
 from cdmforge.sources.feeds import FeedFolder, stream_location, table_path
@@ -348,7 +349,7 @@ def stream_stage_labs(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def stream_test_measurements(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Build test measurements from the test feed's files as a stream; returns the sink."""
-    rel = open_release(spark, feeds_dir, "stream_tests")
+    rel = open_release(spark, feeds_dir, "stream_tests", store={"person"})
     root = rel.store.root
     source, pattern = stream_location(feeds_dir, "covid_test_file")
     return _stream_test_measurements(
@@ -417,7 +418,7 @@ def quality_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def purge_invalid(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write the purged tables and report rows before and after per table."""
-    return open_release(spark, feeds_dir, "purge", store=HUBS | _PURGED).purge_report()
+    return open_release(spark, feeds_dir, "purge", store=HUBS | _PURGED | set(rl.PURGED)).purge_report()
 
 
 def orphan_facts(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -457,3 +458,34 @@ def create_release_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
     delivered feeds)."""
     return rl.create_release_tables(spark, fresh_root(spark, "create"), feeds_dir=feeds_dir)
 
+
+
+# --- research --------------------------------------------------------------------------------
+
+def build_condition_era(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write the spans in which each person continuously has a condition."""
+    rel = open_release(spark, feeds_dir, "condition_era")
+    return rel.store.write("condition_era", rs.build_condition_era(
+        rel.table("condition_occurrence_domain_map")))
+
+
+def build_covid_cases(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write each person's first positive test with the events before and after it."""
+    rel = open_release(spark, feeds_dir, "covid_cases", store=HUBS)
+    return rel.store.write("covid_case", rs.build_covid_cases(
+        rel.table("test_measurement"), rel.table("vaccine_exposure"),
+        rel.table("condition_occurrence_domain_map"), rel.table("visit_occurrence"), rel.table("death"),
+        rel.params.cutoff))
+
+
+def weekly_test_positivity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """People tested and positive by week."""
+    rel = open_release(spark, feeds_dir, "positivity")
+    return rs.weekly_test_positivity(rel.table("test_measurement"), rel.params.cutoff)
+
+
+def measurement_unit_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How well the load's unit map covers the units of the labs."""
+    rel = open_release(spark, feeds_dir, "unit_coverage", store={"stage_labs"})
+    return rs.measurement_unit_coverage(rel.table("stage_labs"), rel.table("lab_measurement"),
+                                        rel.inherited("unit_crosswalk", "unit_code_map"))

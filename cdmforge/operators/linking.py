@@ -1,7 +1,7 @@
 """Joins that link events to people, visits and lookups.
 
-Facts join people and visits on their keys; a patient or visit holding a large share of the
-rows is split off and joined by broadcast (see :mod:`cdmforge.operators.skew`). Lookups that are bounded by the vocabulary (not by the feeds) are broadcast
+Facts join people and visits on their keys, in one shuffle. Adaptive execution splits the partition
+of a patient or visit that holds a large share of the rows. Lookups that are bounded by the vocabulary (not by the feeds) are broadcast
 after :func:`cdmforge.operators.sizing.broadcast_if_small` has checked their size.
 """
 
@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmforge.operators.skew import join_splitting_hot_keys
-
 
 def person_ids(person: DataFrame) -> DataFrame:
     """Distinct non-NULL ``person_id`` values (people may have several person rows)."""
@@ -20,10 +18,9 @@ def person_ids(person: DataFrame) -> DataFrame:
 
 def require_person(events: DataFrame, people: DataFrame,
                    key: str = "research_patient_key") -> DataFrame:
-    """Keep events of known people; a semi join, so repeated person rows never multiply.
-    A patient with a huge share of the events is joined by broadcast, not in one task."""
+    """Keep events of known people; a semi join, so repeated person rows never multiply."""
     ids = people.select(F.col("person_id").alias("_pid"))
-    return join_splitting_hot_keys(events, ids, [key], ["_pid"], "left_semi")
+    return events.join(ids, F.col(key) == F.col("_pid"), "left_semi")
 
 
 def attach_visit(events: DataFrame, visits: DataFrame,
@@ -40,7 +37,7 @@ def attach_visit(events: DataFrame, visits: DataFrame,
         F.col("visit_occurrence_id").alias("_vid"), F.col("person_id").alias("_vpid"),
         *[F.col(src).alias(dst) for src, dst in visit_cols.items()],
     )
-    joined = join_splitting_hot_keys(events, v, [visit_key, person_key], ["_vid", "_vpid"])
+    joined = events.join(v, (F.col(visit_key) == F.col("_vid")) & (F.col(person_key) == F.col("_vpid")))
     return joined.drop("_vid", "_vpid")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cdmforge.config import FACT_TYPE_CONCEPT_ID
 from cdmforge.functions import content_hash60, pipe_join, plain_number, time_of_day
 from cdmforge.operators.linking import attach_visit, require_person
-from cdmforge.operators.skew import join_splitting_hot_keys
 from cdmforge.schemas import CDM_TABLES, columns
 
 MEASUREMENT_LAYOUT = columns(CDM_TABLES["lab_measurement"])
@@ -120,7 +119,7 @@ def link_tests_to_visits(corrected_tests: DataFrame, people: DataFrame,
         "lab_id", "research_patient_key", "order_date")
     v = visits.select(F.col("visit_occurrence_id"), F.col("person_id").alias("_vpid"),
                       F.col("visit_start_date").alias("_vday"))
-    j = join_splitting_hot_keys(tests, v, ["research_patient_key", "order_date"],
-                                ["_vpid", "_vday"])
+    j = tests.join(v, (F.col("research_patient_key") == F.col("_vpid"))
+                   & (F.col("order_date") == F.col("_vday")))
     return j.select("lab_id", "visit_occurrence_id",
                     F.col("research_patient_key").alias("person_id"), "order_date").distinct()

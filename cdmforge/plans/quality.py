@@ -16,7 +16,6 @@ from cdmforge.config import COVID_COHORT_CONCEPTS
 from cdmforge.functions import count_label, surrogate_id
 from cdmforge.operators.dedupe import duplicate_rows, row_and_distinct_counts, shared_values
 from cdmforge.operators.linking import person_ids
-from cdmforge.operators.skew import join_splitting_hot_keys
 
 # (table, column, kind): kind "date" is future when after the cutoff date, "year" when after
 # the cutoff year.
@@ -228,7 +227,7 @@ def cohort_size_with_visit(measurement: DataFrame, visits: DataFrame,
     """Distinct people with a cohort measurement linked to a known visit (by visit id)."""
     m = measurement.where(F.col("measurement_concept_id").isin(*concepts))
     vids = visits.select(F.col("visit_occurrence_id").alias("_vid")).distinct()
-    linked = join_splitting_hot_keys(m, vids, ["visit_occurrence_id"], ["_vid"], "left_semi")
+    linked = m.join(vids, F.col("visit_occurrence_id") == F.col("_vid"), "left_semi")
     return linked.agg(F.count_distinct("person_id").cast("bigint").alias("n_people"))
 
 
@@ -334,6 +333,9 @@ def event_routing(feeds: Mapping[str, tuple[DataFrame, object, object, DataFrame
                            F.col("visitsid_reference_key").alias("_vk"),
                            code.alias("_code"),
                            F.coalesce(reportable, F.lit(False)).alias("_ok"))
+             # the outcome of these rows needs no join: they count as one group
+             .withColumns({k: F.when(F.col("_ok") & F.col("_pk").isNotNull(), F.col(k))
+                           for k in ("_pk", "_vk", "_code")})
              .groupBy("_pk", "_vk", "_code", "_ok").agg(F.count(F.lit(1)).alias("_n")))
         g = g.join(pids, F.col("_pk") == F.col("_pid"), "left")
         g = g.join(vkeys, (F.col("_vk") == F.col("_vid")) & (F.col("_pk") == F.col("_vpid")),

@@ -95,8 +95,7 @@ class Release:
 
     def stores(self, name: str) -> bool:
         """Whether ``name`` is written to the store. Lookups always are (their row counts
-        decide broadcasts), and so are visits: every fact plan reads them twice in its
-        skew-splitting join, and a Parquet scan is cheaper to repeat than the person and
+        decide broadcasts), and so are visits: a Parquet scan is cheaper to repeat than the person and
         visit aggregates that produce them."""
         return (self.store_only is None or name in self.store_only or name in LOOKUPS
                 or name in ALWAYS_STORED)

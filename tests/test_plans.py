@@ -42,3 +42,8 @@ def test_reads_prune_columns(release):
     plan = plan_of(BUILDERS["code_crosswalk"](release))
     lab_scans = [line for line in plan.splitlines() if "lab_file.parquet" in line]
     assert lab_scans and all("ReadSchema: struct<loinccode:string>" in s for s in lab_scans)
+
+
+def test_labs_are_read_once(release):
+    plan = plan_of(BUILDERS["lab_measurement"](release))
+    assert sum("FileScan" in line and "lab_file.parquet" in line for line in plan.splitlines()) == 1

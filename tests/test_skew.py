@@ -1,19 +1,36 @@
-"""The hot-key split join returns exactly the plain join's rows."""
+"""A patient or visit with most of the events does not end in one task."""
 
-from cdmforge.operators.skew import hot_keys, join_splitting_hot_keys
+from pyspark.sql import functions as F
 
-from .compare import rows_of_spark
+from cdmforge.operators.linking import attach_visit, require_person
 
+from .test_plans import plan_of
 
-def test_split_join_equals_plain_join(spark):
-    # key 1 is hot (5 rows); NULL keys never match
-    left = spark.createDataFrame(
-        [(1, 10, "a"), (1, 10, "b"), (1, 10, "c"), (1, 10, "d"), (1, 10, "d"), (2, 20, "e"),
-         (None, 10, "f"), (3, 30, "g")], "pk bigint, vk bigint, x string")
-    right = spark.createDataFrame([(1, 10, "V1"), (2, 20, "V2"), (2, 21, "V3"), (None, 10, "N")],
-                                  "rpk bigint, rvk bigint, y string")
-    assert [r.pk for r in hot_keys(left, ["pk"], 2).collect()] == [1]
-    for how in ("inner", "left_semi"):
-        split = join_splitting_hot_keys(left, right, ["pk", "vk"], ["rpk", "rvk"], how, 2)
-        plain = left.join(right, (left.pk == right.rpk) & (left.vk == right.rvk), how)
-        assert rows_of_spark(split, plain.columns) == rows_of_spark(plain, plain.columns)
+
+def test_linking_ignores_null_keys_and_keeps_repeated_rows(spark):
+    events = spark.createDataFrame(
+        [(1, 10, "a"), (1, 10, "b"), (1, 10, "b"), (2, 20, "c"), (2, 10, "d"), (None, 10, "e"), (3, 30, "f")],
+        "research_patient_key bigint, visitsid_reference_key bigint, x string")
+    visits = spark.createDataFrame([(10, 1), (20, 2), (21, 2), (10, None)], "visit_occurrence_id bigint, person_id bigint")
+    assert sorted(r.x for r in attach_visit(events, visits).collect()) == ["a", "b", "b", "c"]
+    people = spark.createDataFrame([(1,), (1,), (2,), (None,)], "person_id bigint")
+    assert sorted(r.x for r in require_person(events, people).collect()) == ["a", "b", "b", "c", "d"]
+
+
+def test_hot_key_is_split(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        events = spark.range(0, 200_000, 1, 8).select(
+            F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("research_patient_key"),
+            F.lit(10).cast("long").alias("visitsid_reference_key"), F.md5(F.col("id").cast("string")).alias("x"))
+        visits = spark.range(0, 1000, 1, 2).select(F.lit(10).cast("long").alias("visit_occurrence_id"), F.col("id").alias("person_id"))
+        linked = attach_visit(events, visits)
+        assert len(linked.collect()) == 133_333 + 334
+        assert "skew=true" in plan_of(linked)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
