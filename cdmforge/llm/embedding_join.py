@@ -100,7 +100,8 @@ def _blocks(vectors: DataFrame, cell: float) -> DataFrame:
     order = [F.octet_length("vector"), "cells", "id"]
     parts = max(1, math.ceil(vectors.count() / BLOCK / 4))
     return (vectors.mapInArrow(place, "id long, vector binary, copies long, cells array<int>")
-            .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+            # Neighbouring partitions are joined until they fill whole blocks.
+            .repartitionByRange(*order).sortWithinPartitions(*order).coalesce(parts)
             .mapInArrow(pack, "ids binary, copies binary, vectors binary, size int, low array<double>, high array<double>")
             .withColumn("block", F.monotonically_increasing_id()))
 
