@@ -9,17 +9,22 @@ For production runs use :func:`cdmforge.plans.release.run_release` with explicit
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmforge.config import ReleaseParams
 from cdmforge.functions import dotted_code
+from cdmforge.plans import events as ev
 from cdmforge.plans import measurement as ms
 from cdmforge.plans import quality as qa
 from cdmforge.plans import release as rl
 from cdmforge.plans import research as rs
 from cdmforge.plans.people import conflicting_demographics as _conflicting_demographics
 from cdmforge.plans.release import Release
+from cdmforge.sources.catalog import publish_names
 from cdmforge.sources.feeds import FeedFolder, stream_location, table_path
 from cdmforge.sources.store import fresh_root
 from cdmforge.streaming.labs import stream_stage_labs as _stream_stage_labs
@@ -210,6 +215,24 @@ build_vaccine_exposures = _table("vaccine_exposure", "build_vaccine_exposures")
 build_drug_exposure = _table("drug_exposure", "build_drug_exposure")
 
 
+def rekey_event_ids(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write conditions, procedures and drugs with ids of their own; one row per event with both ids.
+
+    New ids that still repeat within a table are written to ``repeated_event_ids``."""
+    rel = open_release(spark, feeds_dir, "rekey", store=HUBS)
+    changes = []
+    for name, (key, order) in ev.EVENT_ID_ORDER.items():
+        source = "condition_occurrence_domain_map" if name == "condition_occurrence" else name
+        numbered = rel.store.write(f"numbered_{name}", ev.rekey_events(rel.table(source), name))
+        rel.store.write(f"rekeyed_{name}", numbered.drop("original_id", "rownum"))
+        changes.append(numbered.select(F.lit(name).alias("table_name"), "original_id", "rownum", "person_id",
+                                       F.col(order[0]).alias("concept_id"), F.col(key).alias("new_id")))
+    changed = reduce(DataFrame.unionByName, changes)
+    rel.store.write("repeated_event_ids", changed.groupBy("table_name", "new_id")
+                    .agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1))
+    return changed
+
+
 def duplicate_condition_ids(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Condition ids on more than one row, with row and concept counts."""
     cond = open_release(spark, feeds_dir, "duplicate_condition_ids").table(
@@ -448,6 +471,17 @@ def publish_release(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return rel.publish(rel.store.root + "_published")
 
 
+def profile_published_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Publish a release under names that SQL can query, and profile every column by those names.
+
+    Care sites are left out: they are handed on from release to release, not built from the feeds."""
+    rel = open_release(spark, feeds_dir, "profile", store=HUBS | _PURGED)
+    root = rel.store.root + "_published"
+    rel.publish(root)
+    names = publish_names(spark, root, rl.PUBLISHED_TABLES, re.sub(r"\W", "_", rel.params.release_name))
+    return qa.column_profile({t: spark.table(full) for t, full in names.items() if t != "care_site"})
+
+
 def run_release(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Run a whole release in a fresh folder and return its manifest."""
     return rl.run_release(spark, feeds_dir, fresh_root(spark, "run_release"))

@@ -143,6 +143,31 @@ def build_observation(candidates: DataFrame, people: DataFrame, conflicts: DataF
     )
 
 
+# Per table: its id, and the columns that decide which of the rows sharing an id comes first.
+EVENT_ID_ORDER = {
+    "condition_occurrence": ("condition_occurrence_id", [
+        "condition_concept_id", "person_id", "visit_occurrence_id", "condition_source_concept_id",
+        "condition_start_date"]),
+    "procedure_occurrence": ("procedure_occurrence_id", [
+        "procedure_concept_id", "person_id", "visit_occurrence_id", "procedure_source_concept_id",
+        "procedure_date"]),
+    "drug_exposure": ("drug_exposure_id", [
+        "drug_concept_id", "person_id", "visit_occurrence_id", "drug_source_concept_id",
+        "drug_exposure_start_date"]),
+}
+
+
+def rekey_events(events: DataFrame, table: str) -> DataFrame:
+    """``events`` with ids of their own, as observations have, plus ``original_id`` and ``rownum``.
+
+    Row 1 of an id keeps it, row ``n >= 2`` gets ``id * 4 + n``. A new id may equal another one."""
+    key, first = EVENT_ID_ORDER[table]
+    rest = [c for c in events.columns if c not in first and c != key]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in first + rest])
+    return (events.withColumns({"original_id": F.col(key), "rownum": F.row_number().over(w)})
+            .withColumn(key, F.when(F.col("rownum") == 1, F.col(key)).otherwise(F.col(key) * 4 + F.col("rownum"))))
+
+
 def _procedure_columns(id_col, date_col, datetime_col, source_value):
     return [
         id_col.alias("procedure_occurrence_id"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -420,3 +421,23 @@ def person_fact_summary(person: DataFrame, facts: dict[str, tuple[DataFrame, str
         *[F.sum(f"n_{n}").cast("bigint").alias(f"n_{n}") for n in names],
         F.min("_first").alias("first_event_date"), F.max("_last").alias("last_event_date"))
     return summary.join(ids, F.col("person_id") == F.col("_pid"), "left_semi")
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs and distinct values, these estimated to about 1%.
+
+    Each table is read once, whatever its number of columns."""
+    profiles = []
+    for name, df in tables.items():
+        totals, entries = [F.count(F.lit(1)).alias("n_rows")], []
+        for i, column in enumerate(df.columns):
+            # Sketches skip empty text, so every value gets a character in front.
+            value = F.concat(F.lit("="), F.col(column).cast("string"))
+            totals += [F.count(column).alias(f"present{i}"),
+                       F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(14))).alias(f"distinct{i}")]
+            entries.append(F.struct(
+                F.lit(column).alias("column_name"), F.col("n_rows"),
+                (F.col("n_rows") - F.col(f"present{i}")).alias("n_null"),
+                F.coalesce(f"distinct{i}", F.lit(0)).cast("double").alias("n_distinct")))
+        profiles.append(df.agg(*totals).select(F.lit(name).alias("table_name"), F.inline(F.array(*entries))))
+    return reduce(DataFrame.unionByName, profiles)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -19,6 +19,16 @@ def register_external(spark: SparkSession, name: str, path: str, database: str |
     return full
 
 
+def publish_names(spark: SparkSession, root: str, tables: Iterable[str], database: str) -> dict[str, str]:
+    """Let users query the Parquet tables under ``root`` as ``database.table``; a name given before now
+    shows the new table. Returns the full name of each table."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = {name: f"`{database}`.`{name}`" for name in tables}
+    for name, full in names.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{root}/{name}`")
+    return names
+
+
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Name intermediate results so SQL statements can refer to them."""
     for name, df in tables.items():
