@@ -124,11 +124,11 @@ class _Scores(dict):
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The most likely language of each whole text: the id, ``lang_pred`` and ``score``.
+    """The most likely language of each whole text: the id, ``lang_pred``, ``score`` and ``has_letters``.
 
     ``score`` is the probability of that language among those of the model. Texts that are null or have
-    no letters get ``und`` and 0, as do all texts if the model has learned no language. Of languages
-    that tie, the first by name is taken. Repeated rows are scored alike; other columns are ignored.
+    no letters get ``und`` and 0, as do all texts if the model has learned no language; ``has_letters`` tells
+    these apart. Of languages that tie, the first by name is taken. Repeated rows are scored alike; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -138,9 +138,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         model = shared.value
         scores = _Scores(model)
         for batch in batches:
-            names, sure = [], []
+            names, sure, letters = [], [], []
             for text in batch.column(1):
                 words = WORD.findall(text.as_py().lower()) if text.is_valid else []
+                letters.append(bool(words))
                 if not words or not model.languages:
                     names.append(UNKNOWN)
                     sure.append(0.0)
@@ -149,10 +150,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                 best = int(total.argmax())
                 names.append(model.languages[best])
                 sure.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(sure, pa.float64())],
-                                             ["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(sure, pa.float64()),
+                                              pa.array(letters, pa.bool_())], ["id", "lang_pred", "score", "has_letters"])
 
-    return (rows.mapInArrow(predict, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_col))
+    return (rows.mapInArrow(predict, f"id {id_type}, lang_pred string, score double, has_letters boolean")
+            .withColumnRenamed("id", id_col))
 
 
 def held_out(id_col: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdmforge.llm.decontamination import mark_benchmark_passages
 from cdmforge.llm.jaccard_join import link_similar_documents
-from cdmforge.llm.language import UNKNOWN, fit_language_model, identify_language
+from cdmforge.llm.language import fit_language_model, identify_language
 from cdmforge.llm.mixing import mix_sources
 from cdmforge.llm.queries import is_contaminated
 from cdmforge.llm.sharding import assign_shards, plan_slot_map
@@ -25,9 +25,12 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letters, for which no language can be told."""
+    """Drop documents without any letters, for which no language can be told.
+
+    Documents stay if none has a label to learn languages from.
+    """
     found = identify_language(docs, fit_language_model(docs))
-    unknown = found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("dropped_id"))
+    unknown = found.where(~F.col("has_letters")).select(F.col("doc_id").alias("dropped_id"))
     return docs.join(unknown, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
 
 
