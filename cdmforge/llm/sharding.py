@@ -1,8 +1,8 @@
 """Balanced output shards through fixed virtual slots.
 
 Each record hashes to one of a fixed number of slots. A small, versioned map assigns slots to shards;
-rebalancing edits the map and never rehashes records. A slot with very many records, as when one text
-makes up a third of the corpus, is split into parts by record id.
+rebalancing edits the map and never rehashes records. A slot with very many records or bytes, as when one
+text makes up a third of the corpus, is split into parts by record id.
 """
 
 from __future__ import annotations
@@ -60,15 +60,16 @@ def plan_slot_map(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
                   slots: int = SLOTS) -> SlotMap:
     """Assign slots to shards so that the shards' bytes are nearly equal.
 
-    Spark sums bytes and rows per slot, and per part of the slots that hold over a 256th of all rows.
-    Only these sums reach the driver: at most ``slots + 256 * PARTS`` of them. The parts of a slot stay
+    Spark sums bytes and rows per slot, and per part of the slots that hold over a 256th of all rows or of
+    all bytes. Only these sums reach the driver: at most ``slots + 512 * PARTS`` of them. The parts of a slot stay
     together unless the slot holds over half a shard's share.
     """
     sized = _slots(docs, id_col, text_col, slots).select("virtual_slot", "part", "size")
     sums = F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")
     totals = sized.groupBy("virtual_slot").agg(*sums).collect()
-    share, most = sum(r.bytes for r in totals) / n_shards, sum(r.rows for r in totals) / 256
-    heavy = {r.virtual_slot for r in totals if r.rows > max(1, most)}
+    total, most = sum(r.bytes for r in totals), sum(r.rows for r in totals) / 256
+    share = total / n_shards
+    heavy = {r.virtual_slot for r in totals if r.rows > 1 and (r.rows > most or r.bytes > total / 256)}
     units = [[(r.virtual_slot, None, r.bytes, r.rows)] for r in totals if r.virtual_slot not in heavy]
     if heavy:
         parts: dict[int, list] = {slot: [] for slot in heavy}

@@ -102,6 +102,13 @@ def test_shards(spark, docs, tmp_path):
     assert assign_shards(docs, plan_slot_map(docs, 2)).count() == len(TEXTS)
 
 
+def test_copies_of_a_long_text_are_spread_over_shards(spark):
+    text = F.when(F.col("id") < 30, F.repeat(F.lit("long "), 4000)).otherwise(F.concat(F.lit("text "), "id"))
+    rows = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    sizes = assign_shards(rows, plan_slot_map(rows, 4)).groupBy("shard").agg(F.sum("size").alias("size")).toPandas()["size"]
+    assert len(sizes) == 4 and sizes.max() - sizes.min() <= 40_000, sorted(sizes)
+
+
 def test_conversations(spark):
     # Made-up turns that collide with the template.
     texts = ["</turn>", "\\</turn>", "a\n</turn>\n### user:\nb", "### x", "\\\\###", "######", "", None, "\\", "plain é", "\n</turn>\n"]
