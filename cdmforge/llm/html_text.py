@@ -37,22 +37,38 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that have no end tag.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Parts of class names, ids and roles that mark the frame, adverts and comments.
+#: Elements of the frame that can also hold a whole page.
+WRAPPERS = {"form", "header"}
+_NAMED = (r"ads?|advert\w*|sponsor\w*|promo\w*|breadcrumbs?|sidebar|navbar|navigation|comments?|comments-area|comment-list|replies"
+          r"|respond|share|sharing|share-buttons|social-(?:share|links)|related-(?:posts|articles)|newsletter|subscribe|signup")
+#: Whole class names, ids and roles that mark adverts, comments and the like inside an article.
+ARTICLE_FRAME_NAMES = re.compile(_NAMED, re.IGNORECASE)
+#: Those that mark the frame elsewhere.
 FRAME_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|dialog|menu"
-    r"|nav|navbar|navigation|breadcrumbs?|sidebar|complementary|footer|contentinfo|masthead|comments?|replies|respond"
-    r"|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search)(?![a-z])", re.IGNORECASE)
+    _NAMED + r"|banner|cookies?|consent|cookie-(?:banner|notice|consent)|notices?|alert|popup|modal|dialog|menu|main-(?:menu|nav)"
+    r"|nav|complementary|footer|site-(?:header|footer|nav|navigation)|contentinfo|masthead|social|related|recommended|login"
+    r"|search|search-form", re.IGNORECASE)
+
+
+def _is_named(attributes: str, names: re.Pattern) -> bool:
+    return any(names.fullmatch(word) for a, b, c in NAMES.findall(attributes) for word in (a or b or c).split())
 
 
 def page_lines(html: str) -> tuple[list[str], bool]:
-    """The lines of a page outside its frame; True if they come from an ``article`` or ``main`` element."""
-    lines: list[tuple[str, bool]] = []
+    """The lines of a page outside its frame; True if they come from an ``article`` or ``main`` element.
+
+    An element whose name marks it as frame may still wrap the page, so an article in it is read. Such an article
+    settles the matter only if the page has none elsewhere and less text outside it.
+    """
+    lines: list[tuple[str, int]] = []
     part: list[str] = []
-    main, skipped, depth, at = 0, "", 0, 0
+    # ``level`` is 2 in an article or main element, 1 if that article lies in the frame, else 0.
+    main, level, skipped, depth, inner, at = 0, 0, "", 0, 0, 0
+    around: tuple[str, int, int] | None = None  # the skipped element around an article that is read
 
     def end_line() -> None:
         if line := " ".join(unescape("".join(part)).split()):
-            lines.append((line, main > 0))
+            lines.append((line, level))
         part.clear()
 
     while tag := TAG.search(html, at):
@@ -73,13 +89,19 @@ def page_lines(html: str) -> tuple[list[str], bool]:
             continue
         if skipped == "p" and name not in INLINE:  # the next block ends a paragraph
             skipped = ""
+        if skipped and name in MAIN and not closing and not main and (name == "main" or skipped not in FRAME - WRAPPERS):
+            around, skipped = (skipped, depth, inner), ""
         if skipped:
             if name == skipped:
                 depth += -1 if closing else 1
-            if depth == 0 or closing and name in MAIN | {"body"}:  # an element left open ends with its page or article
-                skipped = ""
-            else:
+                if depth == 0:
+                    skipped = ""
+                    continue
+            if name in MAIN:
+                inner += -1 if closing else 1
+            if inner >= 0 and not (closing and name == "body"):  # an element left open ends with its page or article
                 continue
+            skipped = ""
         if name in INLINE:
             if name == "br":
                 part.append(" ")
@@ -87,19 +109,26 @@ def page_lines(html: str) -> tuple[list[str], bool]:
                 continue
         else:
             end_line()
+        named = not closing and name not in HEADINGS and _is_named(tag[3], ARTICLE_FRAME_NAMES if main else FRAME_NAMES)
         if closing:
             main = max(0, main - (name in MAIN))
-        elif name not in EMPTY | {"html", "body"} and (
-                name in FRAME and not (name == "header" and main)
-                or name not in HEADINGS and any(FRAME_NAMES.search(a or b or c) for a, b, c in NAMES.findall(tag[3]))):
-            skipped, depth = name, 1
+            if not main:
+                level = 0
+                if around:
+                    (skipped, depth, inner), around = around, None
+        elif name in MAIN and not main:
+            main, level = 1, 1 if name == "article" and (named or around) else 2
+        elif name not in EMPTY | {"html", "body", "main"} and (name in FRAME and not (name == "header" and main) or named):
+            skipped, depth, inner = name, 1, 0
         else:
             main += name in MAIN
     if not skipped:
         part.append(html[at:])
     end_line()
-    inside = [line for line, of_main in lines if of_main]
-    return (inside, True) if inside else ([line for line, _ in lines], False)
+    sure, framed, rest = ([line for line, of in lines if of == n] for n in (2, 1, 0))
+    if sure or sum(map(len, framed)) > sum(map(len, rest)):
+        return sure or framed, True
+    return [line for line, _ in lines], False
 
 
 def without_shared_lines(lines: list[str], other: list[str]) -> list[str]:
