@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmforge.llm.chat import format_conversations, learned_text, parse_turns
+from cdmforge.llm.conversation_repair import apply_repairs, number_turns, plan_repairs, text_digests
 from cdmforge.llm.decontamination import mark_benchmark_passages
 from cdmforge.llm.embedding_join import link_near_vectors
 from cdmforge.llm.html_text import extract_main_text
 from cdmforge.llm.jaccard_join import link_similar_documents
 from cdmforge.llm.language import fit_language_model, held_out, identify_language
+from cdmforge.llm.license_scan import scan_licenses
+from cdmforge.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS
 from cdmforge.llm.line_dedup import dedupe_lines
 from cdmforge.llm.mixing import mix_sources
 from cdmforge.llm.passage_dedup import find_repeated_passages
 from cdmforge.llm.sharding import assign_shards, plan_slot_map
+from cdmforge.llm.token_alignment import align_tokens
+from cdmforge.llm.workspace import Workspace
 
 
 def _sha256(text) -> Column:
@@ -95,3 +102,44 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with passages that another document has too, and where these lie."""
     return find_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where common licences are named, and all licences whose names or texts it holds."""
+    found = scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"), LICENSE_NAMES + LICENSE_TEXTS)
+    named = F.filter("spans", lambda span: span["source"] < len(LICENSE_NAMES))
+
+    def labels(spans) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"), F.array_max(named["start"]).alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.share"), F.lit(0.0)).alias("score"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per row of ``conversations`` (their ids): the faults of its turns, the cheapest repair and a digest of its result.
+
+    A conversation without turns has no faults and an empty repair."""
+    space = Workspace(turns.sparkSession, "conversation_repair")
+    numbered = space.save("numbered", number_turns(turns))
+    plans = space.save("plans", plan_repairs(numbered))
+    digests = text_digests(apply_repairs(numbered, plans))
+    ids = conversations.select("conv_id")
+    found = (ids.join(plans, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+             .join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left"))
+    return found.select(
+        "conv_id", *(F.coalesce(name, F.lit(0)).alias(name) for name in
+                     ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", _sha256(F.lit(""))).alias("repaired_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level and a piece vocabulary meet.
+
+    The vocabularies are read from the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(spark.read.parquet(f"{folder}/documents.parquet"), *files)
