@@ -8,27 +8,32 @@ into groups. Tokens of one group are linked, and links are weighed by the number
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdmforge.llm.workspace import Workspace
 
-#: Characters of text that are merged at once; a longer text is merged alone.
-PIECE = 1 << 21
+#: Bytes of text that are merged at once; a longer text is merged alone.
+PIECE = 1 << 20
 #: Tokens after which a long document gets a further place of its own in the vector.
 STRIDE = 512
 #: Links up to which a group's tokens are paired one by one; equal ids are counted first in larger groups.
 PAIRED = 1 << 10
 #: Id pairs whose counts every task gets. Counts of rarer pairs are joined.
 FREQUENT = 1 << 19
-#: Characters of words whose tokens a task remembers.
-REMEMBERED = 1 << 24
+#: Characters of words whose tokens a task remembers, and words that it encodes at once.
+REMEMBERED = 1 << 21
+LEARNED = 20_000
 
 #: A space that is not between two other characters. No token reaches over any other space.
 _WIDE_SPACE = re.compile(r"(?:\A|\s) | (?:\s|\Z)")
@@ -54,6 +59,7 @@ class TokenPair:
         import sentencepiece
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use all cores already
         self.a = Tokenizer.from_buffer(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
@@ -73,18 +79,22 @@ class TokenPair:
         self.counts = [np.zeros(0, dtype=np.int64)] * 2
 
     def _learn(self, words: list[str]) -> None:
-        both = ([e.ids for e in self.a.encode_batch([" " + word for word in words], add_special_tokens=False)],
-                self.b.encode(words, num_threads=1))
+        written = [b" " + word.encode() for word in words]
+        sides = ([e.ids for e in self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)],
+                 self.b.encode(words, num_threads=1))
         exact = np.ones(len(words), dtype=bool)
-        for side, (found, table) in enumerate(zip(both, (self.bytes_a, self.bytes_b))):
-            exact &= [b"".join(map(table.__getitem__, ids)) == b" " + word.encode() for ids, word in zip(found, words)]
-            self.ids[side] = np.concatenate([self.ids[side], *(np.array(ids, dtype=np.int64) for ids in found)])
-            self.counts[side] = np.concatenate([self.counts[side], np.array([len(ids) for ids in found], dtype=np.int64)])
+        for side, (found, table) in enumerate(zip(sides, (self.bytes_a, self.bytes_b))):
+            counts = np.fromiter(map(len, found), np.int64, len(words))
+            ids = np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum()))
+            if b"".join(map(table.__getitem__, ids.tolist())) != b"".join(written):
+                exact &= [b"".join(map(table.__getitem__, own)) == word for own, word in zip(found, written)]
+            self.ids[side] = np.concatenate([self.ids[side], ids])
+            self.counts[side] = np.concatenate([self.counts[side], counts])
         self.exact = np.concatenate([self.exact, exact])
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
         self.size += sum(map(len, words))
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per tokenizer: the ids of all texts, and the number of ids of each text.
 
         Texts are taken with a space in front. An empty one, and one whose tokens don't give back its bytes, has no ids.
@@ -92,8 +102,9 @@ class TokenPair:
         if self.size > REMEMBERED:
             self._forget()
         words = [[] if not text else [text] if _WIDE_SPACE.search(text) else text.split(" ") for text in texts]
-        if new := {word for own in words for word in own if word not in self.place}:
-            self._learn(sorted(new))
+        new = sorted({word for own in words for word in own if word not in self.place})
+        for start in range(0, len(new), LEARNED):
+            self._learn(new[start:start + LEARNED])
         sizes = np.array([len(own) for own in words], dtype=np.int64)
         places = np.fromiter((self.place[word] for own in words for word in own), np.int64, int(sizes.sum()))
         of = np.repeat(np.arange(len(texts)), sizes)
@@ -107,6 +118,12 @@ class TokenPair:
         return out
 
 
+@lru_cache(maxsize=1)
+def _tokens(files: tuple[bytes, bytes]) -> TokenPair:
+    """One pair for all tasks that a Python worker runs."""
+    return TokenPair(*files)
+
+
 def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which tokens of both sides end where one of the other side ends.
 
@@ -198,14 +215,14 @@ def written_groups(a: np.ndarray, b: np.ndarray, groups: Groups, n_documents: in
     return [written[start:max(start, stop - 1)] for start, stop in zip([0, *stops[:-1].tolist()], stops.tolist())]
 
 
-def _pieces(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Runs of texts of about ``PIECE`` characters."""
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``PIECE`` bytes."""
     start, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > PIECE:
+    for i, length in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
+        if size and size + length > PIECE:
             yield start, i
             start, size = i, 0
-        size += len(text)
+        size += length
     if start < len(texts):
         yield start, len(texts)
 
@@ -214,7 +231,7 @@ _ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 stri
             "pairs array<long>, times array<long>")
 
 
-def _align(tokens: TokenPair, texts: list[str]) -> list[pa.Array]:
+def _align(tokens: TokenPair, texts: list[str | None]) -> list[pa.Array]:
     """Columns of ``_ALIGNED`` for some texts."""
     (a, n_a), (b, n_b) = tokens.encode(texts)
     length_a, length_b = (np.array([len(token) for token in table]) for table in (tokens.bytes_a, tokens.bytes_b))
@@ -251,12 +268,12 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col:
         files = spark.sparkContext.broadcast((a.read(), b.read()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenPair(*files.value)
+        tokens = _tokens(files.value)
         for batch in batches:
-            texts = batch.column(1).fill_null("").to_pylist()
-            for start, stop in _pieces(texts):
+            for start, stop in _pieces(batch.column(1)):
+                ids, texts = (column.slice(start, stop - start) for column in batch.columns)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, stop - start), *_align(tokens, texts[start:stop])],
+                    [ids, *_align(tokens, texts.to_pylist())],
                     ["id", *(column.split()[0] for column in _ALIGNED.split(", "))])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -264,7 +281,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col:
     space = Workspace(spark, "token_alignment")
     aligned = space.save("aligned", rows.mapInArrow(align, f"id {id_type}, {_ALIGNED}")
                          .withColumn("row", F.monotonically_increasing_id()))
-    return _with_counts(space, aligned, TokenPair(*files.value).b.get_piece_size(), frequent).withColumnRenamed("id", id_col)
+    return _with_counts(space, aligned, _tokens(files.value).b.get_piece_size(), frequent).withColumnRenamed("id", id_col)
 
 
 def _with_counts(space: Workspace, aligned: DataFrame, width: int, frequent: int) -> DataFrame:
