@@ -9,6 +9,7 @@ For production runs use :func:`cdmforge.plans.release.run_release` with explicit
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from functools import reduce
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cdmforge.config import ReleaseParams
 from cdmforge.functions import dotted_code
+from cdmforge.plans import comparison as cmp
 from cdmforge.plans import events as ev
 from cdmforge.plans import measurement as ms
 from cdmforge.plans import quality as qa
@@ -24,12 +26,16 @@ from cdmforge.plans import release as rl
 from cdmforge.plans import research as rs
 from cdmforge.plans.people import conflicting_demographics as _conflicting_demographics
 from cdmforge.plans.release import Release
-from cdmforge.sources.catalog import publish_names
-from cdmforge.sources.feeds import FeedFolder, stream_location, table_path
+from cdmforge.schemas import FEEDS
+from cdmforge.sources.catalog import publish_names, seed_lookup, write_merge_schema
+from cdmforge.sources.feeds import ArchivedLoad, FeedFolder, stream_location, table_path
 from cdmforge.sources.store import fresh_root
 from cdmforge.streaming.labs import stream_stage_labs as _stream_stage_labs
 from cdmforge.streaming.tests import stream_test_measurements as _stream_test_measurements
 
+# Date of the full load that loads supply as ``previous_load``.
+PREVIOUS_LOAD_DATE = dt.date(2021, 3, 31)
+
 # Tables several CDM tables are built from; jobs that build many tables store these once.
 HUBS = frozenset({"person", "visit_occurrence", "stage_diagnoses", "stage_procedures",
                   "correct_test_codes"})
@@ -39,7 +45,7 @@ PREVIEW_ORDER = ["person_id", "measurement_datetime", "measurement_concept_id",
                  "visit_occurrence_id"]
 
 
-def open_release(spark: SparkSession, feeds_dir: str, label: str = "release",
+def open_release(spark: SparkSession, feeds_dir: str | FeedFolder, label: str = "release",
                  params: ReleaseParams | None = None, store: set[str] | None = None) -> Release:
     """A release over ``feeds_dir`` in a fresh folder of the shared working area.
 
@@ -74,6 +80,23 @@ def compact_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return rl.compact_table(spark, table_path(feeds_dir, "lab_file"), f"{root}/landed_lab_file")
 
 
+def archive_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Put the present load into one table in the form of ``previous_load``, for comparison with the next load."""
+    path = f"{fresh_root(spark, 'archive')}/load_archive"
+    start = spark.read.parquet(table_path(feeds_dir, "previous_load")).schema
+    return archive_feeds(spark, feeds_dir, path, ReleaseParams().cutoff, start)
+
+
+def archive_feeds(spark: SparkSession, feeds_dir: str, path: str, load_date: dt.date, start=None) -> DataFrame:
+    """Replace the rows of the archive at ``path`` with all feeds of a load, each row with its feed's name and the
+    load's date. ``start`` gives the columns of an archive that isn't there yet."""
+    def tagged(feed: str) -> DataFrame:
+        df = spark.read.parquet(table_path(feeds_dir, feed))
+        return df.select(F.lit(feed).alias("feed_name"), "*", F.lit(load_date).alias("load_date"))
+
+    return write_merge_schema(spark, map(tagged, FEEDS), path, start)
+
+
 stage_patients = _table("stage_patients")
 stage_visits = _table("stage_visits")
 stage_diagnoses = _table("stage_diagnoses")
@@ -102,7 +125,12 @@ build_qualitative_crosswalk = _table("qualitative_crosswalk", "build_qualitative
 build_visit_crosswalk = _table("visit_crosswalk", "build_visit_crosswalk")
 build_vaccine_crosswalk = _table("vaccine_crosswalk", "build_vaccine_crosswalk")
 build_unit_crosswalk = _table("unit_crosswalk", "build_unit_crosswalk")
-build_care_site = _table("care_site", "build_care_site")
+
+
+def build_care_site(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The curated care sites; a first release takes those supplied with the load, complete or not at all."""
+    rel = open_release(spark, feeds_dir, "care_site", ReleaseParams(seed_care_sites=True))
+    return seed_lookup(spark, rel.table("care_site"), rel.store.path("curated_care_site"))
 
 
 def vocabulary_version(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -300,6 +328,16 @@ build_test_measurements = _table("test_measurement", "build_test_measurements")
 build_measurement = _table("measurement", "build_measurement")
 
 
+def standardize_lab_units(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lab measurements with the standard concepts of their units.
+
+    The load's unit map becomes the release's unit crosswalk on first use."""
+    rel = open_release(spark, feeds_dir, "lab_units")
+    units = seed_lookup(spark, rel.table("unit_crosswalk"), rel.store.path("curated_unit_crosswalk"))
+    return rel.store.write("lab_measurement_with_units", ms.standardize_units(
+        rel.table("lab_measurement"), rel.small(ms.unit_lookup(units), within="unit_crosswalk")))
+
+
 def measurement_value_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per measurement concept: rows, people, numeric values (range, mean) and mapped
     qualitative values; shows which tests report numbers and which report results."""
@@ -482,6 +520,29 @@ def profile_published_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return qa.column_profile({t: spark.table(full) for t, full in names.items() if t != "care_site"})
 
 
+def _archived_and_present(spark: SparkSession, feeds_dir: str, label: str) -> tuple[Release, Release]:
+    """The release of the archived previous load and that of the present one."""
+    archive = spark.read.parquet(table_path(feeds_dir, "previous_load"))
+    earlier = ReleaseParams(run_date=PREVIOUS_LOAD_DATE)
+    return (open_release(spark, ArchivedLoad(spark, archive, feeds_dir), f"{label}-before", earlier, store=HUBS),
+            open_release(spark, feeds_dir, label, store=HUBS))
+
+
+def release_diff(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per table: rows and distinct ids that the present load adds to and removes from the previous release."""
+    old, new = _archived_and_present(spark, feeds_dir, "release_diff")
+    return cmp.release_diff({name: new.final_table(name) for name in cmp.TABLE_KEYS},
+                            {name: old.final_table(name) for name in cmp.TABLE_KEYS})
+
+
+def release_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Log the release of the previous load, then that of the present one; return the log."""
+    old, new = _archived_and_present(spark, feeds_dir, "release_history")
+    path = f"{new.store.root}/release_history"
+    old.record(path)
+    return new.record(path)
+
+
 def run_release(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Run a whole release in a fresh folder and return its manifest."""
     return rl.run_release(spark, feeds_dir, fresh_root(spark, "run_release"))

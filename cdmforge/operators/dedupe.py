@@ -38,15 +38,8 @@ def row_and_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) ->
 
 def shared_values(df: DataFrame, col: str, count_col: str = "n_rows",
                   min_count: int = 2) -> DataFrame:
-    """Values of a (long) text column carried by at least ``min_count`` rows, with counts.
-
-    Two passes keep the shuffle small: first only a 64-bit hash of each value is counted, then
-    the text itself is grouped for the few rows whose hash repeats. Hash collisions only add
-    candidates; the second pass counts the exact text, so the result is exact.
-    """
-    hashed = df.select(F.col(col).alias("_v"), F.xxhash64(F.col(col)).alias("_h"))
-    hot = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= min_count).select("_h"))
-    return (hashed.join(hot, "_h", "left_semi")
-            .groupBy(F.col("_v").alias(col)).agg(F.count(F.lit(1)).alias(count_col))
+    """Values of a text column carried by at least ``min_count`` rows, with counts.
+
+    Rows are counted before the shuffle, so a value of half the table crosses it as one row per task."""
+    return (df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) >= min_count))

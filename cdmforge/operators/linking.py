@@ -18,7 +18,10 @@ def person_ids(person: DataFrame) -> DataFrame:
 
 def require_person(events: DataFrame, people: DataFrame,
                    key: str = "research_patient_key") -> DataFrame:
-    """Keep events of known people; a semi join, so repeated person rows never multiply."""
+    """Keep events of known people; a semi join, so repeated person rows never multiply.
+
+    Pass the rows of a person table as they are. Distinct ids would already lie where the join needs them, and
+    adaptive execution splits a person with very many events only if the join itself deals out both sides."""
     ids = people.select(F.col("person_id").alias("_pid"))
     return events.join(ids, F.col(key) == F.col("_pid"), "left_semi")
 

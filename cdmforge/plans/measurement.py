@@ -35,6 +35,20 @@ def qualitative_lookup(qualitative_crosswalk: DataFrame, column_name: str) -> Da
                     F.col("concept_id").alias("_qconcept")).distinct())
 
 
+def unit_lookup(unit_crosswalk: DataFrame) -> DataFrame:
+    """Unit text without outer spaces, and each of its concepts; a unit that is not curated yet has concept 0."""
+    return unit_crosswalk.where(F.col("src_code").isNotNull()).select(
+        F.trim("src_code").alias("_unit"), F.coalesce("target_concept_id", F.lit(0)).alias("_concept")).distinct()
+
+
+def standardize_units(measurements: DataFrame, units: DataFrame) -> DataFrame:
+    """Measurements with the concept of their unit, 0 if the unit is unknown. A unit with two concepts gives two rows;
+    ids follow the new content."""
+    found = measurements.join(units, F.trim("unit_source_value") == F.col("_unit"), "left")
+    content = [F.coalesce("_concept", F.lit(0)).alias(c) if c == "unit_concept_id" else F.col(c) for c in CONTENT_COLUMNS]
+    return found.select(*content).select(content_hash60(*CONTENT_COLUMNS).alias("measurement_id"), *CONTENT_COLUMNS)
+
+
 def build_lab_measurements(labs: DataFrame, visits: DataFrame, loinc_lookup: DataFrame,
                            flag_lookup: DataFrame) -> DataFrame:
     """Final, visit-linked lab results whose code maps to the Measurement domain.

@@ -22,6 +22,7 @@ from cdmforge.plans.sql_fragments import (
     visit_name,
     with_ctes,
 )
+from cdmforge.schemas import FEEDS, column_names
 
 RUN_TS = f"TIMESTAMP '{ReleaseParams().run_ts}'"
 CUTOFF = f"DATE '{ReleaseParams().cutoff.isoformat()}'"
@@ -438,6 +439,8 @@ DATE_COVERAGE_SQL = with_ctes(*_RELEASE_CTES, body=(
     "(SELECT min(drug_exposure_start_date) FROM drug) AS min_drug_exposure_start_date, "
     "(SELECT max(drug_exposure_start_date) FROM drug) AS max_drug_exposure_start_date"))
 
+VOCABULARY_VERSION_SQL = "SELECT vocabulary_version FROM vocabulary WHERE vocabulary_id = 'None'"
+
 MANIFEST_SQL = with_ctes(*_RELEASE_CTES, body=(
     f"SELECT '{ReleaseParams().release_name}' AS databasename, {CUTOFF} AS processeddate, "
     "(SELECT min(condition_start_date) FROM cond) AS min_condition_start_date, "
@@ -446,8 +449,7 @@ MANIFEST_SQL = with_ctes(*_RELEASE_CTES, body=(
     "(SELECT max(procedure_date) FROM purged_proc) AS max_procedure_date, "
     "(SELECT min(drug_exposure_start_date) FROM drug) AS min_drug_exposure_start_date, "
     "(SELECT max(drug_exposure_start_date) FROM drug) AS max_drug_exposure_start_date, "
-    "(SELECT 'v' || strftime(max(valid_start_date), '%Y%m%d') FROM concept) AS "
-    "omop_vocab_version"))
+    f"({VOCABULARY_VERSION_SQL}) AS omop_vocab_version"))
 
 _AUDIT_RULES = (("procedure_occurrence", "proc", "procedure_date", CUTOFF),
                 ("visit_occurrence", "visits", "visit_start_date", CUTOFF),
@@ -522,10 +524,6 @@ INGEST_SNAPSHOT_SQL = " UNION ALL ".join(
 
 COMPACT_TABLE_SQL = "SELECT * FROM lab_file"
 
-VOCABULARY_VERSION_SQL = (
-    "SELECT 'v' || strftime(max(valid_start_date), '%Y%m%d') AS vocabulary_version, "
-    "max(valid_start_date) AS latest_valid_start_date, count(*) AS n_concepts FROM concept")
-
 PUBLISH_RELEASE_SQL = with_ctes(*_RELEASE_CTES, body=" UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {cte}) AS row_count"
     for t, cte in (("location", "location"), ("care_site", "(SELECT 1 WHERE false)"),
@@ -569,7 +567,79 @@ PERSON_FACT_SUMMARY_SQL = with_ctes(*_RELEASE_CTES, body=(
         f"SELECT {col} AS d FROM {cte} f WHERE f.person_id = p.person_id"
         for _, cte, col in _PERSON_FACTS) + ")) AS last_event_date FROM pids p"))
 
+# --- comparison of two loads ----------------------------------------------------------------------
+
+# Each compared table: its CTE, its id and the columns that differ between runs.
+_COMPARED = {
+    "location": ("location", "location_id", ""),
+    "person": ("purged_person", "person_id", "run_timestamp"),
+    "death": ("purged_death", "person_id", ""),
+    "visit_occurrence": ("visits", "visit_occurrence_id", ""),
+    "condition_occurrence_domain_map": ("cond", "condition_occurrence_id", "run_timestamp"),
+    "observation": ("obs", "observation_id", "run_timestamp"),
+    "procedure_occurrence": ("purged_proc", "procedure_occurrence_id", "run_timestamp"),
+    "drug_exposure": ("drug", "drug_exposure_id", "run_timestamp"),
+    "measurement": ("purged_measurement", "", "measurement_id, run_timestamp"),
+}
+_PREVIOUS_FEEDS = {
+    feed: f"SELECT {', '.join(column_names(layout))} FROM previous_load WHERE feed_name = '{feed}'"
+    for feed, layout in FEEDS.items()}
+
+
+def _both_releases(tables) -> dict[str, str]:
+    """CTEs ``new_<table>`` and ``old_<table>`` with the compared columns."""
+    out = {}
+    for table in tables:
+        cte, _, skip = _COMPARED[table]
+        body = f"SELECT * {f'EXCLUDE ({skip}) ' if skip else ''}FROM {cte}"
+        out[f"new_{table}"] = with_ctes(*_RELEASE_CTES, body=body)
+        out[f"old_{table}"] = with_ctes(_PREVIOUS_FEEDS, *_RELEASE_CTES, body=body)
+    return out
+
+
+def _diff(table: str) -> str:
+    key = _COMPARED[table][1]
+
+    def rows(a, b):
+        return f"(SELECT count(*) FROM (SELECT * FROM {a}_{table} EXCEPT ALL SELECT * FROM {b}_{table}))"
+
+    def keys(a, b):
+        picked = f"{key} FROM {{}}_{table} WHERE {key} IS NOT NULL" if key else f"* FROM {{}}_{table}"
+        return f"(SELECT count(*) FROM (SELECT {picked.format(a)} EXCEPT SELECT {picked.format(b)}))"
+
+    return (f"SELECT '{table}' AS table_name, {rows('new', 'old')} AS rows_added, {rows('old', 'new')} AS rows_removed, "
+            f"{keys('new', 'old')} AS keys_added, {keys('old', 'new')} AS keys_removed")
+
+
+RELEASE_DIFF_SQL = with_ctes(_both_releases(_COMPARED), body=" UNION ALL ".join(map(_diff, _COMPARED)))
+
+RELEASE_HISTORY_SQL = with_ctes(_both_releases(_COMPARED), body=" UNION ALL ".join(
+    f"SELECT DATE '{day}' AS release_date, '{table}' AS table_name, count(*) AS n_rows, "
+    f"{'NULL::BIGINT' if table == 'location' else 'count(DISTINCT person_id)'} AS n_people, "
+    f"({VOCABULARY_VERSION_SQL}) AS vocabulary_version "
+    f"FROM {which}_{table}"
+    for which, day in (("old", "2021-03-31"), ("new", "2022-09-08")) for table in _COMPARED))
+
+ARCHIVE_LOAD_SQL = "SELECT *, DATE '2022-09-08' AS load_date FROM (" + " UNION ALL BY NAME ".join(
+    ["SELECT * FROM previous_load WHERE false", *(f"SELECT '{feed}' AS feed_name, * FROM {feed}" for feed in FEEDS)]) + ")"
+
+STANDARDIZE_LAB_UNITS_SQL = (
+    f"SELECT {_CONTENT_HASH} AS measurement_id, * FROM (SELECT l.* EXCLUDE (measurement_id) REPLACE "
+    f"(coalesce(u.concept, 0) AS unit_concept_id) FROM ({LAB_MEASUREMENTS_SQL}) l LEFT JOIN "
+    "(SELECT DISTINCT trim(src_code) AS unit, coalesce(target_concept_id, 0) AS concept FROM unit_code_map "
+    "WHERE src_code IS NOT NULL) u ON trim(l.unit_source_value) = u.unit)")
+
+CARE_SITE_SQL = "SELECT * FROM care_site"
+
+UNIT_CROSSWALK_SQL = f"SELECT *, {RUN_TS} AS run_timestamp FROM unit_code_map"
+
 REFERENCE_SQL = {
+    "build_care_site": CARE_SITE_SQL,
+    "build_unit_crosswalk": UNIT_CROSSWALK_SQL,
+    "archive_load": ARCHIVE_LOAD_SQL,
+    "release_diff": RELEASE_DIFF_SQL,
+    "release_history": RELEASE_HISTORY_SQL,
+    "standardize_lab_units": STANDARDIZE_LAB_UNITS_SQL,
     "stage_patients": STAGED_PATIENTS_SQL,
     "stage_visits": STAGED_VISITS_SQL,
     "stage_diagnoses": STAGED_DIAGNOSES_SQL,

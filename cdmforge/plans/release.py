@@ -9,19 +9,22 @@ release run.
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmforge.config import ReleaseParams
-from cdmforge.operators.linking import person_ids
 from cdmforge.operators.sizing import broadcast_if_small
 from cdmforge.plans import crosswalks as xw
 from cdmforge.plans import events as ev
+from cdmforge.plans import comparison as cmp
 from cdmforge.plans import measurement as ms
 from cdmforge.plans import people as pp
 from cdmforge.plans import quality as qa
 from cdmforge.plans.staging import STAGE_TABLES, STAGERS
 from cdmforge.schemas import FEEDS, all_layouts, columns
+from cdmforge.sources.catalog import append_rows, publish_names
 from cdmforge.sources.feeds import FeedFolder, read_declared, table_path
 from cdmforge.sources.store import TableStore
 
@@ -46,13 +49,13 @@ class Release:
     release (``landed_<feed>``) and staging reads those copies.
     """
 
-    def __init__(self, spark: SparkSession, feeds_dir: str, root: str,
+    def __init__(self, spark: SparkSession, feeds_dir: str | FeedFolder, root: str,
                  params: ReleaseParams | None = None, previous_root: str | None = None,
                  land: bool = False, store_only: set[str] | None = None,
                  resume: bool = True):
         self.spark = spark
         self.params = params or ReleaseParams()
-        self.inputs = FeedFolder(spark, feeds_dir)
+        self.inputs = feeds_dir if isinstance(feeds_dir, FeedFolder) else FeedFolder(spark, feeds_dir)
         self.store = TableStore(spark, root, track_progress=resume)
         self.previous = TableStore(spark, previous_root) if previous_root else None
         self.land = land
@@ -117,7 +120,16 @@ class Release:
         return broadcast_if_small(df, limit)
 
     def people(self) -> DataFrame:
-        return person_ids(self.table("person"))
+        """Ids of known people, once per person row."""
+        return self.table("person").select("person_id").where(F.col("person_id").isNotNull())
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL over the release's tables, written as ``{name}``; those not there yet are built first::
+
+            release.sql("SELECT v.*, p.year_of_birth FROM {visit_occurrence} v JOIN {person} p USING (person_id)")
+        """
+        names = {name for _, name, _, _ in Formatter().parse(statement) if name}
+        return self.spark.sql(statement, **{name: self.table(name) for name in names})
 
     def previous_table(self, name: str, supplied: str | None = None) -> DataFrame | None:
         """A curated table of the previous release, else the copy supplied with the load.
@@ -141,7 +153,7 @@ class Release:
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], all_layouts()[name])
 
-    def inherited(self, name: str, supplied: str) -> DataFrame:
+    def inherited(self, name: str, supplied: str | None) -> DataFrame:
         """A curated table handed on by the previous release (or the load), else empty."""
         prev = self.previous_table(name, supplied)
         return prev if prev is not None else self.empty(name)
@@ -161,6 +173,20 @@ class Release:
         """The table behind a published or audited name."""
         return self.table("correct_test_codes" if name == "cvlab_ext" else name)
 
+    def final_table(self, name: str) -> DataFrame:
+        """A table as it is published: purged if a rule names it."""
+        return self.table(f"purged_{name}") if name in PURGED else self.source_table(name)
+
+    def history_entry(self) -> DataFrame:
+        """Rows and people of the release's tables, for the history of releases."""
+        first = self.table("vocabulary_version").select("vocabulary_version").first()
+        return cmp.release_entry({name: self.final_table(name) for name in cmp.TABLE_KEYS}, self.params.run_date,
+                                 first[0] if first else None)
+
+    def record(self, history: str) -> DataFrame:
+        """Add this release to the history at ``history``, once per release date; return the history."""
+        return append_rows(self.spark, self.history_entry(), history, self.params.run_date.isoformat())
+
     def purge_report(self) -> DataFrame:
         before = {t: self.source_table(t) for t in PURGED}
         after = {t: self.table(f"purged_{t}") for t in PURGED}
@@ -176,8 +202,7 @@ class Release:
             if resume and self.store.is_complete(f"published_{name}"):
                 rows.append((name, dest.rows(name)))
                 continue
-            src = self.table(f"purged_{name}") if name in PURGED else self.source_table(name)
-            dest.write(name, src)
+            dest.write(name, self.final_table(name))
             self.store.mark_complete(f"published_{name}")
             rows.append((name, dest.rows(name)))
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
@@ -295,7 +320,8 @@ BUILDERS = {
                                                               r.run_ts),
     "unit_crosswalk": lambda r: xw.carry_forward(
         r.inherited("unit_crosswalk", "unit_code_map"), r.run_ts),
-    "care_site": lambda r: xw.carry_forward(r.inherited("care_site", "care_site")),
+    "care_site": lambda r: xw.carry_forward(
+        r.inherited("care_site", "care_site" if r.params.seed_care_sites else None)),
     "vocabulary_version": _vocabulary_version,
     # people and visits
     "location": lambda r: pp.build_location(r.table("stage_patients")),
@@ -356,41 +382,41 @@ BUILDERS = {
 
 # --- landing, compaction and release bookkeeping ---------------------------------------------
 
-def ingest_snapshot(spark: SparkSession, feeds_dir: str, root: str,
-                    rows_per_file: int = 4_000_000, resume: bool = False) -> DataFrame:
-    """Land every raw feed unchanged as ``landed_<feed>`` (replacing earlier copies), written
-    as few large files; fails if a feed or a declared column is missing. With ``resume``, feeds
-    already landed stay as they are. Returns the row count of each landed table."""
+def packed(spark: SparkSession, path: str, file_bytes: int) -> DataFrame:
+    """The Parquet table at ``path``, dealt out to tasks by bytes, so that writing it gives files near ``file_bytes``.
+
+    Small files share a task; a larger one is read by several, each taking whole row groups. No rows are shuffled."""
+    session = spark.newSession()  # the settings below hold for this table only
+    session.conf.set("spark.sql.files.maxPartitionBytes", file_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", file_bytes // 64)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return session.read.parquet(path)
+
+
+def ingest_snapshot(spark: SparkSession, feeds_dir: str, root: str, file_bytes: int = ReleaseParams.file_bytes,
+                    resume: bool = False) -> DataFrame:
+    """Land every raw feed unchanged as ``landed_<feed>`` (replacing earlier copies), written as few large files;
+    fails if a feed or a declared column is missing. With ``resume``, feeds already landed stay as they are. Returns
+    the row count of each landed table."""
     inputs = FeedFolder(spark, feeds_dir)
     store = TableStore(spark, root)
     for feed in FEEDS:  # every feed and declared column must be present before landing any
         inputs.read(feed)
-    # land each delivery as it is: all of its columns, types and rows
-    frames = {feed: spark.read.parquet(table_path(feeds_dir, feed)) for feed in FEEDS}
     rows = []
-    for feed, df in frames.items():
+    for feed in FEEDS:
         name = f"landed_{feed}"
-        if resume and store.is_complete(name):
-            rows.append((feed, store.rows(name)))
-            continue
-        store.write(name, compacted(df, df.count(), rows_per_file))
+        if not (resume and store.is_complete(name)):
+            # land each delivery as it is: all of its columns, types and rows
+            store.write(name, packed(spark, table_path(feeds_dir, feed), file_bytes))
         rows.append((feed, store.rows(name)))
     return spark.createDataFrame(rows, "feed string, row_count bigint")
 
 
-def compacted(df: DataFrame, n_rows: int, rows_per_file: int) -> DataFrame:
-    """``df``, read from files, merged into at most ``ceil(n_rows / rows_per_file)`` partitions (one
-    file each) and never more than it was read from. Merging moves no rows between machines."""
-    n_files = max(1, min(-(-n_rows // rows_per_file), len(df.inputFiles())))
-    return df.coalesce(n_files)
-
-
 def compact_table(spark: SparkSession, src_path: str, dest_path: str,
-                  rows_per_file: int = 4_000_000) -> DataFrame:
-    """Rewrite a table as fewer, larger files at a new path; the source stays readable until
+                  file_bytes: int = ReleaseParams.file_bytes) -> DataFrame:
+    """Rewrite a table as files near ``file_bytes`` at a new path; the source stays readable until
     the copy is complete. Same rows (copies included), same columns and types."""
-    src = spark.read.parquet(src_path)
-    compacted(src, src.count(), rows_per_file).write.mode("overwrite").parquet(dest_path)
+    packed(spark, src_path, file_bytes).write.mode("overwrite").parquet(dest_path)
     return spark.read.parquet(dest_path)
 
 
@@ -420,13 +446,17 @@ def create_release_tables(spark: SparkSession, root: str, replace: bool = False,
 
 def run_release(spark: SparkSession, feeds_dir: str, root: str,
                 params: ReleaseParams | None = None, previous_root: str | None = None,
-                published_root: str | None = None) -> DataFrame:
+                published_root: str | None = None, database: str | None = None,
+                history: str | None = None) -> DataFrame:
     """Run a whole release and return its manifest.
 
     Order: land and compact the feeds, stage them, build the crosswalks, people and visits,
     the event and measurement tables, purge, publish, and write the manifest last (a release
     without a manifest is incomplete). Rerunning with the same arguments after a stop skips
     every table already complete and yields the same published tables and manifest.
+
+    With ``database``, users can query the published tables there by name; the names change to this release once all of
+    its tables are published. With ``history``, the release's row counts are added to the table at that path.
     """
     params = params or ReleaseParams()
     store = TableStore(spark, root)
@@ -434,7 +464,7 @@ def run_release(spark: SparkSession, feeds_dir: str, root: str,
         create_release_tables(spark, root, replace=False)
         store.mark_complete("_namespace")
     if not all(store.is_complete(f"landed_{f}") for f in FEEDS):
-        ingest_snapshot(spark, feeds_dir, root, params.rows_per_file, resume=True)
+        ingest_snapshot(spark, feeds_dir, root, params.file_bytes, resume=True)
         store._done = None
     rel = Release(spark, feeds_dir, root, params, previous_root, land=True)
     order = (
@@ -455,4 +485,8 @@ def run_release(spark: SparkSession, feeds_dir: str, root: str,
     if not store.is_complete("_published"):
         rel.publish(published, resume=True)
         store.mark_complete("_published")
+    if database:
+        publish_names(spark, published, PUBLISHED_TABLES, database)
+    if history:
+        rel.record(history)
     return rel.table("manifest")

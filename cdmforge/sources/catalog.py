@@ -1,11 +1,13 @@
-"""Catalog and write helpers: external tables, named views, schema-merging and append writes."""
+"""Catalog and write helpers: external tables, published names, and writes that a retry does not spoil."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
+
+from cdmforge.sources.versions import BatchedTable, VersionedTable, in_layout, merged_layout
 
 
 def register_external(spark: SparkSession, name: str, path: str, database: str | None = None) -> str:
@@ -29,37 +31,24 @@ def publish_names(spark: SparkSession, root: str, tables: Iterable[str], databas
     return names
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Name intermediate results so SQL statements can refer to them."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
+def write_merge_schema(spark: SparkSession, frames: Iterable[DataFrame], path: str,
+                       start: StructType | None = None) -> DataFrame:
+    """Replace the rows of the table at ``path`` with those of ``frames``; return it read back.
 
-def write_merge_schema(spark: SparkSession, df: DataFrame, dest: str) -> DataFrame:
-    """Replace the rows at ``dest``; columns the old table had and ``df`` lacks stay as NULL,
-    new columns of ``df`` are appended. Returns the table read back."""
-    try:
-        old_schema = spark.read.parquet(dest).schema
-    except AnalysisException:
-        old_schema = None
-    out = df
-    if old_schema is not None:
-        out = spark.createDataFrame([], old_schema).unionByName(df, allowMissingColumns=True)
-    out.write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest)
+    The table keeps all its columns in their order, as NULL where new rows lack them; columns new to it follow. A
+    table that isn't there yet begins with the columns of ``start``. A column whose type differs fails by name before
+    anything is written, and the earlier content stays readable until the new one is complete."""
+    table, frames = VersionedTable(spark, path), list(frames)
+    old = table.read().schema if table.exists() else start or StructType()
+    return table.replace(in_layout(frames, merged_layout(old, *(df.schema for df in frames))))
 
 
 def seed_lookup(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """First load of a curated lookup: write it once (never over an existing one) and read it
-    back as the table later releases inherit."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+    """The curated lookup at ``path``, which starts as ``df`` on first use and is never overwritten. A first write
+    that was cut short counts as none."""
+    return VersionedTable(spark, path).write_once(df)
 
 
-def append_rows(spark: SparkSession, df: DataFrame, dest: str) -> DataFrame:
-    """Append a result to a table, creating it if needed."""
-    df.write.mode("append").parquet(dest)
-    return spark.read.parquet(dest)
+def append_rows(spark: SparkSession, df: DataFrame, path: str, batch: str) -> DataFrame:
+    """Add a result to the table at ``path`` under a batch name. A retry with the same name adds nothing."""
+    return BatchedTable(spark, path).append(batch, df)

@@ -44,6 +44,11 @@ def read_declared(spark: SparkSession, path: str, layout: str, name: str) -> Dat
         df = spark.read.parquet(path)
     except AnalysisException as exc:
         raise MissingInputError(f"table {name!r} not found at {path}") from exc
+    return declared(df, layout, name)
+
+
+def declared(df: DataFrame, layout: str, name: str) -> DataFrame:
+    """The columns of ``layout``, in its order and types."""
     present = {c.lower(): c for c in df.columns}
     missing = [n for n, _ in columns(layout) if n.lower() not in present]
     if missing:
@@ -77,3 +82,20 @@ class FeedFolder:
 
     def feeds(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in FEEDS}
+
+
+class ArchivedLoad(FeedFolder):
+    """An earlier load whose feeds lie in one table, told apart by ``feed_name``. The vocabulary and the curated
+    lookups are those of ``folder``."""
+
+    def __init__(self, spark: SparkSession, archive: DataFrame, folder: str):
+        super().__init__(spark, folder)
+        self.archive = archive
+
+    def read(self, name: str) -> DataFrame:
+        if name not in FEEDS:
+            return super().read(name)
+        if name not in self._cache:
+            own = self.archive.where(F.col("feed_name") == name)
+            self._cache[name] = declared(own, FEEDS[name], name)
+        return self._cache[name]

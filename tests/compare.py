@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("patient_file", "gender_supplement", "visit_file", "diagnosis_file", "procedure_file",
           "lab_file", "covid_test_file", "vaccination_file", "concept", "concept_relationship",
-          "qualitative_result_map", "test_code_correction")
+          "qualitative_result_map", "test_code_correction", "previous_load", "unit_code_map", "care_site", "vocabulary")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

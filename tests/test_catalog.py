@@ -1,42 +1,19 @@
-"""Catalog and write helpers, conforming to layouts, rule violations and cdm_source."""
-
-import os
-import tempfile
+"""External tables, conforming to layouts, rule violations and cdm_source."""
 
 from pyspark.sql import functions as F
 
 from cdmforge import jobs
 from cdmforge.operators.conform import conform
 from cdmforge.plans.quality import list_violations
-from cdmforge.sources.catalog import (
-    append_rows,
-    register_external,
-    register_views,
-    seed_lookup,
-    write_merge_schema,
-)
-
-
-def test_write_merge_schema_keeps_old_columns(spark):
-    dest = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
-    spark.createDataFrame([(1, "a")], "id int, old string").write.parquet(dest)
-    out = write_merge_schema(spark, spark.createDataFrame([(2, 5)], "id int, new int"), dest)
-    assert out.columns == ["id", "old", "new"]
-    assert [tuple(r) for r in out.collect()] == [(2, None, 5)]
-
-
-def test_seed_append_and_register(spark):
-    base = tempfile.mkdtemp(prefix="catalog-")
-    path = os.path.join(base, "lookup")
-    first = seed_lookup(spark, spark.createDataFrame([("H", 1)], "v string, c int"), path)
-    again = seed_lookup(spark, spark.createDataFrame([("X", 9)], "v string, c int"), path)
-    assert first.count() == again.count() == 1
-    assert append_rows(spark, spark.createDataFrame([("L", 2)], "v string, c int"), path).count() == 2
+from cdmforge.sources.catalog import register_external
+
+
+def test_register_external(spark, tmp_path):
+    path = str(tmp_path / "lookup")
+    spark.createDataFrame([("H", 1), ("L", 2)], "v string, c int").write.parquet(path)
     name = register_external(spark, "lookup_t", path, database="cdm_test")
     register_external(spark, "lookup_t", path, database="cdm_test")
     assert spark.table(name).count() == 2
-    register_views({"named_view": spark.table(name)})
-    assert spark.sql("SELECT count(*) FROM named_view").first()[0] == 2
 
 
 def test_conform_orders_casts_and_fills(spark):

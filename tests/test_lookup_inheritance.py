@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cdmforge.functions import plain_number, time_of_day
 from cdmforge.plans.quality import events_by_visit_type, person_fact_summary
-from cdmforge.plans.release import Release, compacted, create_release_tables
+from cdmforge.plans.release import Release, create_release_tables
 from cdmforge.config import ReleaseParams
 from cdmforge.sources.feeds import FeedFolder, MissingInputError
 from cdmforge.sources.store import TableStore
@@ -71,9 +71,3 @@ def test_empty_partitioned_table_reads_back(spark, tmp_path):
     empty = spark.createDataFrame([], "person_id long, gender string")
     assert store.write("person", empty, partition_by=("gender",)).count() == 0
     assert TableStore(spark, str(tmp_path)).read("person", "person_id long, gender string").columns == ["person_id", "gender"]
-
-
-def test_compaction_never_adds_files(spark, tmp_path):
-    spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/one")
-    df = spark.read.parquet(f"{tmp_path}/one")
-    assert compacted(df, 1000, 10).rdd.getNumPartitions() == 1

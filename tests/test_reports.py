@@ -1,5 +1,7 @@
 """Reports without a fixed SQL statement: estimates, previews and carried-forward lookups."""
 
+from pathlib import Path
+
 from cdmforge import jobs
 from cdmforge.plans.reference_sql import DISTINCT_KEY_COUNTS_SQL, MEASUREMENT_SQL
 
@@ -31,9 +33,12 @@ def test_preview_is_the_first_rows_in_order(spark, sf001):
     assert keys == all_keys[:20]
 
 
-def test_carried_forward_lookups_are_empty_without_a_previous_release(spark, sf001):
-    assert jobs.build_care_site(spark, sf001).count() == 0
-    units = jobs.build_unit_crosswalk(spark, sf001)
+def test_lookups_are_empty_if_neither_a_release_nor_the_load_has_them(spark, sf001, tmp_path):
+    for path in Path(sf001).iterdir():
+        if path.stem not in ("unit_code_map", "care_site"):
+            (tmp_path / path.name).symlink_to(path)
+    assert jobs.build_care_site(spark, str(tmp_path)).count() == 0
+    units = jobs.build_unit_crosswalk(spark, str(tmp_path))
     assert units.count() == 0 and "run_timestamp" in units.columns
 
 

@@ -31,6 +31,10 @@ def test_hot_key_is_split(spark):
         linked = attach_visit(events, visits)
         assert len(linked.collect()) == 133_333 + 334
         assert "skew=true" in plan_of(linked)
+        people = visits.select("person_id").union(visits.select("person_id")).where(F.col("person_id").isNotNull())
+        known = require_person(events, people)
+        assert len(known.collect()) == 133_333 + 334
+        assert "skew=true" in plan_of(known)
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
