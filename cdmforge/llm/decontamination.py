@@ -136,7 +136,8 @@ def _compare(text: str, items: list[dict], window: int) -> tuple[list[dict], lis
     found = []
     for at, word in enumerate(words):
         for n in starts.get(word, ()):
-            if own := passages.get(tuple(words[at:at + n])):
+            # At the end of the text a window would be cut short and could equal a shorter item.
+            if at + n <= len(words) and (own := passages.get(tuple(words[at:at + n]))):
                 names |= own
                 found.append((at, at + n))
     for start, end in sorted(found):

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cdmforge.llm.workspace import Workspace
 
@@ -31,13 +32,21 @@ def _groups(word: str, n: int) -> list[str]:
     return [padded[i:i + n] for i in range(len(padded) - n + 1)]
 
 
+@dataclass(frozen=True)
+class Parts:
+    """Words or character groups: the row of each in a table of log frequencies, one column per language."""
+
+    rows: dict[str, int]
+    table: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequencies per language: ``words`` of whole words, ``groups[n]`` of character groups."""
 
     languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    groups: dict[int, dict[str, np.ndarray]]
+    words: Parts
+    groups: dict[int, Parts]
     prior: np.ndarray
 
 
@@ -52,7 +61,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
     share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod("draw", F.lit(1_000_000)) < round(share * 1_000_000)).select("lang", "text")
+    sample = labelled.where(F.col("draw").cast("double") / 2.0**64 + 0.5 <= share).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,10 +91,12 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
         F.sum("times").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by_lang"))
     tables = {}
     for n in (0, *GROUPS):
-        size = [sum(totals.get((lang, n), (0, 0))) + 1 for lang in languages]
-        top = by_part.where(F.col("n") == n).orderBy(F.desc("total"), "part").limit(max_groups if n else max_words)
-        tables[n] = {r.part: np.log([(r.by_lang.get(lang, 0) + 0.5) / s for lang, s in zip(languages, size)])
-                     for r in top.collect()}
+        size = np.array([sum(totals.get((lang, n), (0, 0))) + 1 for lang in languages])
+        top = (by_part.where(F.col("n") == n).orderBy(F.desc("total"), "part").limit(max_groups if n else max_words)
+               .select("part", *(F.coalesce(F.col("by_lang")[lang], F.lit(0)).alias(f"times{i}") for i, lang in enumerate(languages)))
+               .toArrow())
+        times = np.array([column.to_numpy() for column in top.columns[1:]]).reshape(len(languages), top.num_rows).T
+        tables[n] = Parts(dict(zip(top["part"].to_pylist(), range(top.num_rows))), np.log((times + 0.5) / size).astype(np.float32))
     space.drop("counts")
     words = np.array([totals.get((lang, 0), (0, 0))[0] + 1.0 for lang in languages])
     return LanguageModel(languages, tables.pop(0), tables, np.log(words / words.sum()) if languages else words)
@@ -95,18 +106,17 @@ class _Scores(dict):
     """Row of each word in a table of scores; an unknown word gets its row when first met."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__(zip(model.words, range(len(model.words))))
+        super().__init__(model.words.rows)
         self.groups, self.known = model.groups, len(self)
-        self.table = np.zeros((self.known + CACHE + SLICE, len(model.languages)))
-        if self.known:
-            self.table[:self.known] = list(model.words.values())
+        self.table = np.zeros((self.known + CACHE + SLICE, len(model.languages)), dtype=np.float32)
+        self.table[:self.known] = model.words.table
 
     def __missing__(self, word: str) -> int:
         row = len(self)
         for n in GROUPS:
-            table = self.groups[n]
-            if found := [table[group] for group in _groups(word, n) if group in table]:
-                self.table[row] = sum(found) / len(found)
+            parts = self.groups[n]
+            if found := [parts.rows[group] for group in _groups(word, n) if group in parts.rows]:
+                self.table[row] = parts.table[found].mean(axis=0)
                 break
         else:
             self.table[row] = 0.0
@@ -119,7 +129,7 @@ class _Scores(dict):
             if len(self) > self.known + CACHE:
                 for word in list(self)[self.known:]:
                     del self[word]
-            out += self.table[list(map(self.__getitem__, words[at:at + SLICE]))].sum(axis=0)
+            out += self.table[list(map(self.__getitem__, words[at:at + SLICE]))].sum(axis=0, dtype=np.float64)
         return out
 
 
@@ -132,7 +142,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
+    result = (StructType([rows.schema["id"]]).add("lang_pred", "string").add("score", "double")
+              .add("has_letters", "boolean"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -153,8 +164,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(sure, pa.float64()),
                                               pa.array(letters, pa.bool_())], ["id", "lang_pred", "score", "has_letters"])
 
-    return (rows.mapInArrow(predict, f"id {id_type}, lang_pred string, score double, has_letters boolean")
-            .withColumnRenamed("id", id_col))
+    return rows.mapInArrow(predict, result).withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: Column) -> Column:

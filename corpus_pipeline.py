@@ -11,49 +11,52 @@ from pyspark.sql import functions as F
 
 from cdmforge.llm.decontamination import mark_benchmark_passages
 from cdmforge.llm.jaccard_join import link_similar_documents
-from cdmforge.llm.language import fit_language_model, identify_language
+from cdmforge.llm.language import UNKNOWN, fit_language_model, identify_language
 from cdmforge.llm.mixing import mix_sources
 from cdmforge.llm.queries import is_contaminated
 from cdmforge.llm.sharding import assign_shards, plan_slot_map
 from cdmforge.llm.workspace import Workspace
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids``; rows without an id match each other."""
-    ids = ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _matched(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose id is (``left_semi``) or isn't (``left_anti``) in ``ids``; missing ids match each other.
+
+    Documents are joined as whole rows, so that their columns may have any names."""
+    listed = ids.select(F.col("doc_id").alias("id")).distinct()
+    return (docs.select(F.struct("*").alias("row")).join(listed, F.col("row.doc_id").eqNullSafe(F.col("id")), how)
+            .select("row.*"))
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letters, for which no language can be told.
+    """Fill in missing language labels, and drop documents without any letters, for which no language can be told.
 
-    Documents stay if none has a label to learn languages from.
+    A missing label stays missing if no document has one to learn from.
     """
-    found = identify_language(docs, fit_language_model(docs))
-    unknown = found.where(~F.col("has_letters")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(unknown, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = identify_language(rows, fit_language_model(docs), id_col="row").where("has_letters")
+    known = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", known)).alias("row")).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of similar ones."""
     found = link_similar_documents(docs)
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _keep(docs, kept).dropDuplicates(["doc_id", "text"])
+    return _matched(docs, kept, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
     marked = mark_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    bad = marked.where(is_contaminated()).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    return _matched(docs, marked.where(is_contaminated()), "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that the sources have their target shares of words."""
-    copies = mix_sources(docs).where(F.col("copies") > 0).groupBy(F.col("doc_id").alias("mixed_id")).agg(
+    copies = mix_sources(docs).where(F.col("copies") > 0).groupBy(F.col("doc_id").alias("id")).agg(
         F.max("copies").cast("int").alias("copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    return (docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -155,3 +155,11 @@ def test_empty_tables_and_rows_without_values(spark, operator):
     assert operator(empty).count() == 0
     rows = spark.createDataFrame([(None,) * 7] * 2 + [(1, "a b", None, None, None, None, None)] * 2, COLUMNS)
     assert operator(rows).count() in (0, 4)
+
+
+def test_a_window_cut_short_by_the_end_of_a_text_is_no_hit(spark):
+    long = "one a b c d e f g h i j k l"
+    docs = spark.createDataFrame([(1, long + " one")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "one"), (2, long)], "item_id int, text string")
+    (row,) = mark_benchmark_passages(docs, items).collect()
+    assert (row.n_words, row.n_hit, row["items"]) == (14, 14, ["1", "2"])
