@@ -20,8 +20,10 @@ from cdmforge.config import ReleaseParams
 from cdmforge.functions import dotted_code
 from cdmforge.plans import comparison as cmp
 from cdmforge.plans import events as ev
+from cdmforge.plans import follow_up as fu
 from cdmforge.plans import measurement as ms
 from cdmforge.plans import quality as qa
+from cdmforge.plans import recovery as rc
 from cdmforge.plans import release as rl
 from cdmforge.plans import research as rs
 from cdmforge.plans.people import conflicting_demographics as _conflicting_demographics
@@ -579,6 +581,30 @@ def weekly_test_positivity(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return rs.weekly_test_positivity(rel.table("test_measurement"), rel.params.cutoff)
 
 
+def build_observation_period(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write the span in which each person's events are recorded, which cohort tools require."""
+    rel = open_release(spark, feeds_dir, "observation_period", store=HUBS)
+    return rel.store.write("observation_period", fu.build_observation_period(
+        {name: rel.table(name) for name in fu.EVENT_DATES}, rel.params.cutoff))
+
+
+def hospital_readmissions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write hospital stays; per care site, how many are followed by another within 30 days."""
+    rel = open_release(spark, feeds_dir, "readmissions", ReleaseParams(seed_care_sites=True))
+    visits = rel.table("visit_occurrence")
+    stays = rel.store.write("hospital_stay", fu.hospital_stays(visits, rel.params.cutoff))
+    return fu.hospital_readmissions(stays, visits, rel.params.cutoff)
+
+
+def recover_lost_diagnoses(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write crosswalk rows for diagnoses that are lost only by the way their codes are written; report them."""
+    rel = open_release(spark, feeds_dir, "recover_diagnoses", store={"stage_diagnoses"})
+    lost = rc.count_lost_diagnoses(rel.table("stage_diagnoses"), rel.table("code_crosswalk"))
+    found = rel.store.write("recovered_code_crosswalk", rc.recover_diagnoses(
+        lost, rel.inputs.read("concept"), rel.inputs.read("concept_relationship")))
+    return found.select("diagnosis", "source_concept_id", "target_concept_id", "target_domain_id", "n_rows", "n_people").distinct()
+
+
 def measurement_unit_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """How well the load's unit map covers the units of the labs."""
     rel = open_release(spark, feeds_dir, "unit_coverage", store={"stage_labs"})

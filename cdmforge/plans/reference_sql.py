@@ -629,11 +629,34 @@ STANDARDIZE_LAB_UNITS_SQL = (
     "(SELECT DISTINCT trim(src_code) AS unit, coalesce(target_concept_id, 0) AS concept FROM unit_code_map "
     "WHERE src_code IS NOT NULL) u ON trim(l.unit_source_value) = u.unit)")
 
+OBSERVATION_PERIOD_SQL = with_ctes(*_RELEASE_CTES, {"events": " UNION ALL ".join(
+    f"SELECT person_id, {start} AS s, {end} AS e FROM {cte}" for cte, start, end in (
+        ("visits", "visit_start_date", "visit_end_date"), ("cond", "condition_start_date", "condition_end_date"),
+        ("obs", "observation_date", "NULL"), ("proc", "procedure_date", "NULL"), ("drug", "drug_exposure_start_date", "NULL"),
+        ("measurement", "measurement_date", "NULL")))}, body=(
+    "SELECT person_id AS observation_period_id, person_id, min(s) AS observation_period_start_date, "
+    f"max(CASE WHEN e > s AND e <= {CUTOFF} THEN e ELSE s END) AS observation_period_end_date, "
+    f"32817 AS period_type_concept_id FROM events WHERE s <= {CUTOFF} GROUP BY person_id"))
+
+RECOVER_LOST_DIAGNOSES_SQL = with_ctes(STAGED, CROSSWALK, body=(
+    "SELECT d.diagnosis, s.concept_id AS source_concept_id, t.concept_id AS target_concept_id, t.domain_id AS "
+    "target_domain_id, d.n_rows, d.n_people FROM (SELECT diagnosis, dx_code, count(*) AS n_rows, "
+    "count(DISTINCT research_patient_key) AS n_people FROM sd WHERE diagnosis IS NOT NULL GROUP BY ALL) d "
+    "JOIN concept s ON s.vocabulary_id = 'ICD10CM' AND upper(regexp_replace(s.concept_code, '[^0-9A-Za-z]', '', 'g')) = "
+    "upper(regexp_replace(d.diagnosis, '[^0-9A-Za-z]', '', 'g')) "
+    "JOIN (SELECT DISTINCT concept_id_1, concept_id_2 FROM concept_relationship WHERE lower(relationship_id) = 'maps to' "
+    "AND invalid_reason IS NULL) r ON r.concept_id_1 = s.concept_id "
+    "JOIN concept t ON t.concept_id = r.concept_id_2 AND t.invalid_reason IS NULL AND t.standard_concept = 'S' "
+    "WHERE regexp_matches(d.diagnosis, '[0-9A-Za-z]') AND d.diagnosis IN ("
+    "SELECT code FROM (" + UNMAPPED_SOURCE_CODES_SQL + ") WHERE feed = 'diagnosis')"))
+
 CARE_SITE_SQL = "SELECT * FROM care_site"
 
 UNIT_CROSSWALK_SQL = f"SELECT *, {RUN_TS} AS run_timestamp FROM unit_code_map"
 
 REFERENCE_SQL = {
+    "build_observation_period": OBSERVATION_PERIOD_SQL,
+    "recover_lost_diagnoses": RECOVER_LOST_DIAGNOSES_SQL,
     "build_care_site": CARE_SITE_SQL,
     "build_unit_crosswalk": UNIT_CROSSWALK_SQL,
     "archive_load": ARCHIVE_LOAD_SQL,
