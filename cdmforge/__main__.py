@@ -2,6 +2,7 @@
 
     python -m cdmforge release --feeds DIR --root DIR [--previous DIR] [--name NAME]
                                      [--run-ts "YYYY-MM-DD HH:MM:SS"] [--cutoff YYYY-MM-DD]
+                                     [--database NAME] [--history DIR]
     python -m cdmforge job NAME --feeds DIR --out DIR
 """
 
@@ -25,6 +26,8 @@ def main(argv=None) -> None:
     rel.add_argument("--root", required=True)
     rel.add_argument("--previous")
     rel.add_argument("--published")
+    rel.add_argument("--database", help="catalog database in which users query the published tables")
+    rel.add_argument("--history", help="folder of the log of releases")
     rel.add_argument("--name", default=ReleaseParams().release_name)
     rel.add_argument("--run-ts", default=ReleaseParams().run_ts)
     rel.add_argument("--cutoff", default=ReleaseParams().cutoff.isoformat())
@@ -41,7 +44,7 @@ def main(argv=None) -> None:
                                run_date=dt.date.fromisoformat(args.run_ts[:10]),
                                birth_year_cutoff=cutoff.year)
         run_release(spark, args.feeds, args.root, params, args.previous,
-                    args.published).show(truncate=False)
+                    args.published, args.database, args.history).show(truncate=False)
     else:
         fn = getattr(jobs, args.name, None)
         if fn is None or not callable(fn):
