@@ -168,16 +168,16 @@ def _common_start(a: str, b: str) -> int:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of each page: the id, ``url`` and ``text``, its lines in page order.
 
-    Pages are sorted by host and path over the whole cluster, so a host of any size is spread over many
+    Pages are sorted by host, path and query string over the whole cluster, so a host of any size is spread over many
     tasks; a page is compared with the page before or after it, whichever URL begins alike for longer. A page
     at the edge of a task has one such neighbour, and a page alone on its host none.
 
     Null or empty pages have an empty text. Pages without a URL are compared with nothing. Repeated rows
-    are pages of their own, but pages with one URL are not compared with each other, since they may be
-    copies. Other columns are ignored.
+    are pages of their own, but pages with one URL or with equal lines are not compared with each other, since
+    they may be copies. Other columns are ignored.
     """
-    url = F.lower(F.regexp_replace(F.coalesce(url_col, F.lit("")), r"^[^:/]*:?//|[?#].*$", ""))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.substring_index(url, "/", 1).alias("host"),
+    url = F.lower(F.regexp_replace(F.coalesce(url_col, F.lit("")), r"^[^:/]*:?//|#.*$", ""))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.regexp_extract(url, "^[^/?]*", 0).alias("host"),
                         url.alias("place"), F.col(html_col).alias("html"))
     id_type = rows.schema["id"].dataType.simpleString()
 
@@ -196,7 +196,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                 lines = page["lines"]
                 if not page["settled"]:
                     near = [other for other in (before, row) if other and page["host"] and other["host"] == page["host"]
-                            and other["place"] != page["place"]]
+                            and other["place"] != page["place"] and other["lines"] != lines]
                     if near:
                         other = max(near, key=lambda o: _common_start(o["place"], page["place"]))
                         lines = without_shared_lines(lines, other["lines"])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cdmforge.llm.html_text import page_lines
+from cdmforge.llm.html_text import extract_main_text, page_lines
 
 ARTICLE = "<article><p>The text</p></article>"
 
@@ -18,3 +18,16 @@ ARTICLE = "<article><p>The text</p></article>"
 ])
 def test_frame_names_do_not_remove_the_text(page, lines):
     assert page_lines(page) == (lines, True)
+
+
+def test_pages_that_differ_by_query_string_lose_their_common_menu(spark):
+    pages = [(i, f"https://shop.example/view.php?id={i}", f"<body><div>Home</div><div>Contact</div><div>Item {i}</div></body>")
+             for i in range(4)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    assert {row.page_id: row.text for row in found.collect()} == {i: f"Item {i}" for i in range(4)}
+
+
+def test_copies_under_several_query_strings_keep_their_text(spark):
+    pages = [(i, f"https://shop.example/?from={i}", "<body><div>One text</div></body>") for i in range(3)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert [row.text for row in found.collect()] == ["One text"] * 3
