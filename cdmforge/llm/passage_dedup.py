@@ -57,18 +57,33 @@ def _starts(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _alike(names: np.ndarray, sets: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links among paragraphs that met in a band; ``sets`` has a sorted row of shingles for each.
 
-    Each paragraph that has no link yet is compared with all others, so none that has a near copy here is left alone.
+    Any two that are similar enough come into one component. Each paragraph that has no link yet becomes a centre and is
+    compared with all others. Two that link to different centres may still be similar. Jaccard distance keeps to the
+    triangle inequality, so the second is then at most twice as far from the first one's centre as a link reaches. Only
+    paragraphs within that distance are compared with those around a centre, until one is similar.
     """
     new = np.ones(sets.shape, dtype=bool)
     new[:, 1:] = sets[:, 1:] != sets[:, :-1]
     sizes, free = new.sum(axis=1), np.ones(len(names), dtype=bool)
+
+    def similar(at: int, others: np.ndarray | slice, *least: float) -> list[np.ndarray]:
+        """For each least similarity, which of ``others`` have it to the paragraph ``at``."""
+        both = (np.isin(sets[others], sets[at]) & new[others]).sum(axis=1)
+        return [both >= bound * (sizes[others] + sizes[at] - both) - 1e-9 for bound in least]
+
     for at in range(len(names)):
         if free[at]:
-            both = (np.isin(sets, sets[at]) & new).sum(axis=1)
-            alike = both >= similarity * (sizes + sizes[at] - both)
+            alike, near = similar(at, slice(None), similarity, 2 * similarity - 1)
+            alike[at] = free[at] = False
+            around = np.flatnonzero(alike & free)
             free[alike] = False
-            alike[at] = False
             yield np.full(alike.sum(), names[at]), names[alike]
+            for other in np.flatnonzero(near & free) if len(around) else ():
+                for part in np.split(around, range(64, len(around), 1024)):
+                    found = part[similar(other, part, similarity)[0]]
+                    if len(found):
+                        yield names[found[:1]], names[[other]]
+                        break
 
 
 def _side_key(cluster: np.ndarray, n: np.ndarray) -> np.ndarray:

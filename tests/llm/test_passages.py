@@ -2,7 +2,9 @@
 
 import random
 
-from cdmforge.llm.passage_dedup import find_repeated_passages
+import numpy as np
+
+from cdmforge.llm.passage_dedup import _alike, find_repeated_passages
 
 COLUMNS = "doc_id long, text string"
 
@@ -34,3 +36,10 @@ def test_shared_stretches_are_found_whole(spark):
              if doc not in found or not 0 <= found[doc].n_repeated - (50 + doc // 2 % 40) <= 4
              or found[doc].n_removable != found[doc].n_repeated * (doc % 2)}
     assert not wrong, (wrong, {doc ^ 1: found.get(doc ^ 1) for doc in wrong})
+
+
+def test_paragraphs_around_different_centres_are_linked():
+    """A chain 0-1-2-3 in which only neighbours are similar; its ends come first and take one paragraph each."""
+    sets = np.array([range(2 * at, 2 * at + 21) for at in (0, 3, 1, 2)])
+    links = [tuple(pair) for a, b in _alike(np.array([0, 3, 1, 2]), sets, 0.8) for pair in np.sort(np.stack([a, b], 1)).tolist()]
+    assert sorted(set(links)) == [(0, 1), (1, 2), (2, 3)]
