@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from cdmforge.config import ReleaseParams
 from cdmforge.operators.linking import attach_visit, require_person
+from cdmforge.plans.release import Release
 
 from .test_plans import plan_of
 
@@ -38,3 +40,9 @@ def test_hot_key_is_split(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_large_stored_tables_are_not_broadcast(spark, tiny, tmp_path):
+    rel = Release(spark, tiny, str(tmp_path), ReleaseParams(max_joined_rows=10), resume=False, store_only={"person"})
+    known = require_person(rel.table("stage_vaccinations"), rel.people())
+    assert known.count() > 0 and "Broadcast" not in plan_of(known)
