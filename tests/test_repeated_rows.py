@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from cdmforge.operators.dedupe import dedupe_wide_rows, split_repeated
+from cdmforge.operators.dedupe import dedupe_wide_rows, duplicate_rows, split_repeated
 
 ROWS = [(0.0, "a"), (-0.0, "a"), (float("nan"), None), (float("nan"), None), (None, "x"), (None, "x"), (None, "x"),
         (1.0, "b"), (2.0, None), (None, None), (None, "")] + [(float(n), "own") for n in range(10, 60)]
@@ -14,3 +14,4 @@ def test_rows_without_copies_stay_and_copies_become_one(spark):
     assert repeated.count() >= 7 and single.count() + repeated.count() == len(ROWS)
     assert single.where("y = 'own'").count() >= 45
     assert Counter(map(str, dedupe_wide_rows(df).collect())) == Counter(map(str, df.distinct().collect()))
+    assert sorted(r.n_copies for r in duplicate_rows(df).collect()) == [2, 2, 3]
