@@ -7,7 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cdmforge.plans.release import compact_table, ingest_snapshot
+from cdmforge.plans.release import Release, compact_table, ingest_snapshot
 from cdmforge.sources.feeds import table_path
 
 from .compare import rows_of_spark
@@ -36,7 +36,7 @@ def test_small_files_are_packed_and_large_ones_stay_alone(spark, tmp_path):
 
 def test_a_feed_delivered_as_one_file_is_landed_by_several_tasks(spark, tiny, tmp_path):
     feeds = tmp_path / "feeds"
-    shutil.copytree(tiny, feeds)
+    shutil.copytree(tiny, feeds, copy_function=shutil.copyfile)  # writable, also where the originals are not
     labs = pq.read_table(table_path(tiny, "lab_file"))
     pq.write_table(labs, table_path(str(feeds), "lab_file"), row_group_size=len(labs) // 8 + 1)
     size = os.path.getsize(table_path(str(feeds), "lab_file"))
@@ -47,3 +47,11 @@ def test_a_feed_delivered_as_one_file_is_landed_by_several_tasks(spark, tiny, tm
     assert len(sizes(tmp_path / "root" / "landed_patient_file")) == 1
     out = spark.read.parquet(str(landed))
     assert rows_of_spark(out, out.columns) == rows_of_spark(spark.read.parquet(table_path(tiny, "lab_file")), out.columns)
+
+
+def test_staged_labs_are_stored_densely(spark, sf001, tmp_path):
+    # Their long keys repeat all columns, and Spark's default codec stores most of that again.
+    plain = str(tmp_path / "plain")
+    staged = Release(spark, sf001, str(tmp_path / "release"), resume=False).table("stage_labs")
+    staged.write.option("compression", "snappy").parquet(plain)
+    assert sum(sizes(tmp_path / "release" / "stage_labs")) < 0.75 * sum(sizes(plain))
