@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cdmforge.plans.release import Release, compact_table, ingest_snapshot
 from cdmforge.sources.feeds import table_path
+from cdmforge.streaming.labs import stream_stage_labs
 
 from .compare import rows_of_spark
 
@@ -54,4 +55,7 @@ def test_staged_labs_are_stored_densely(spark, sf001, tmp_path):
     plain = str(tmp_path / "plain")
     staged = Release(spark, sf001, str(tmp_path / "release"), resume=False).table("stage_labs")
     staged.write.option("compression", "snappy").parquet(plain)
+    streamed = str(tmp_path / "streamed")
+    stream_stage_labs(spark, sf001, streamed, str(tmp_path / "progress"), file_pattern="lab_file*.parquet")
     assert sum(sizes(tmp_path / "release" / "stage_labs")) < 0.75 * sum(sizes(plain))
+    assert sum(sizes(streamed)) < 0.75 * sum(sizes(plain))
