@@ -7,6 +7,10 @@ groups stay closed, and only the members of open groups are compared one by one.
 Only the rarest shingles of each document are stored and joined: of two documents with the required
 similarity, these few must have ``OVERLAP`` in common. So no link is lost, and passages that very many
 documents share bring no pairs together by themselves.
+
+Shingles that no other document has limit what a document can link to. An edited copy with much text of its
+own is therefore kept from the many other copies of the same original that it cannot be similar to. Of two
+groups, the members of the smaller one look for the larger one, so a large group is met as a whole.
 """
 
 from __future__ import annotations
@@ -93,6 +97,17 @@ def _least_common(size: int, similarity: int) -> int:
     return -(-size * similarity // 100)
 
 
+def _shared_with_groups(grouped: DataFrame, similarity: int) -> DataFrame:
+    """A row for each shingle that a document shares with the union of a larger group, if it can link to a member at all."""
+    # The matrix: each shingle with the groups whose union holds it, and the limits of the members that do.
+    matrix = grouped.groupBy("shingle", "group").agg(
+        F.max("members").alias("others"), F.min("size").alias("least"), F.max("size").alias("most"), F.max("reach").alias("farthest"))
+    return (grouped.withColumnRenamed("group", "own").join(matrix, "shingle")
+            .where((F.struct("members", "own") < F.struct("others", "group"))
+                   & (F.col("most") * 100 >= F.col("size") * similarity) & (F.col("size") * 100 >= F.col("least") * similarity)
+                   & (~F.col("common") | ((F.col("size") <= F.col("farthest")) & (F.col("least") <= F.col("reach"))))))
+
+
 def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: int = 5, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``similarity`` percent.
@@ -122,25 +137,36 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
         """The shingles of each set that are stored, a row for each."""
         hot = common.value
         for batch in batches:
-            names, sizes, rare = [], [], []
+            names, sizes, plain, rare, is_late = [], [], [], [], []
             for _, own in _shingles(batch.column(0), words_each):
                 names.append(_name(own))
                 sizes.append(len(own))
+                plain.append(len(own))
                 if len(hot):
                     is_common = hot[np.minimum(np.searchsorted(hot, own), len(hot) - 1)] == own
                     own = np.concatenate([own[~is_common], own[is_common]])
+                    plain[-1] -= int(is_common.sum())
                 rare.append(own[:sizes[-1] - _least_common(sizes[-1], similarity) + OVERLAP] if sizes[-1] else own)
+                is_late.append(np.arange(len(rare[-1])) >= plain[-1])
             times = [len(own) for own in rare]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(np.array(names, dtype=np.int64), times)), pa.array(np.repeat(np.array(sizes, dtype=np.int32), times)),
-                 pa.array(np.concatenate([np.zeros(0, np.uint64), *rare]).view(np.int64))], ["name", "size", "shingle"])
+                 pa.array(np.repeat(np.array(plain, dtype=np.int32), times)),
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *rare]).view(np.int64)),
+                 pa.array(np.concatenate([np.zeros(0, bool), *is_late]))], ["name", "size", "plain", "shingle", "common"])
 
     sets = space.save("sets", rows.mapInArrow(measure, f"id {id_type}, size long, name long"))
     # Only shingles found in more than one set can lead to a link.
-    by_shingle = Window.partitionBy("shingle")
-    shared = space.save("shared", rows.select("text").mapInArrow(rarest, "name long, size int, shingle long")
-                        .withColumns({"low": F.min("name").over(by_shingle), "high": F.max("name").over(by_shingle)})
-                        .where(F.col("low") != F.col("high")).select("name", "size", "shingle").dropDuplicates(["shingle", "name"]))
+    by_shingle, by_name = Window.partitionBy("shingle"), Window.partitionBy("name")
+    shared = (rows.select("text").mapInArrow(rarest, "name long, size int, plain int, shingle long, common boolean")
+              .withColumns({"low": F.min("name").over(by_shingle), "high": F.max("name").over(by_shingle)})
+              .where(F.col("low") != F.col("high")).drop("low", "high").dropDuplicates(["shingle", "name"]))
+    # A set with a common shingle among its rarest has stored all others. Between two such sets, those of the others
+    # that only one set has count against it: ``reach`` is the largest size of a set that it can still link to.
+    found = F.count(F.when(~F.col("common"), 1)).over(by_name)
+    reach = F.floor((F.col("size").cast("long") - F.col("plain") + found) * (100 + similarity) / similarity) - F.col("size")
+    shared = space.save("shared", shared.withColumn("reach", F.when(F.max("common").over(by_name), reach))
+                        .where(~F.col("common") | (F.col("reach") * 100 >= F.col("size") * similarity)).drop("plain"))
     needed = F.least(F.lit(OVERLAP), F.ceil(F.col("size") * similarity / 100))
     able = shared.groupBy("name", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
     owners = sets.join(able.select("name"), "name").groupBy("name").agg(F.min("id").alias("id"))
@@ -171,6 +197,11 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
     def similar_size(a: str, b: str):
         return (F.col(a) * 100 >= F.col(b) * similarity) & (F.col(b) * 100 >= F.col(a) * similarity)
 
+    def within_reach(a: str, b: str, reach_a: str, reach_b: str):
+        """Whether neither set has too much of its own; a set without ``reach`` sets no limit, nor do others for it."""
+        return (F.col(reach_a).isNull() | F.col(reach_b).isNull()
+                | ((F.col(a) <= F.col(reach_b)) & (F.col(b) <= F.col(reach_a))))
+
     def enough_shared(n: str, a: str, b: str):
         """Whether two sets with ``n`` rare shingles in common can be similar at all.
 
@@ -181,11 +212,12 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
         return F.col(n) + behind >= overlap
 
     def meet_one(grouped: DataFrame, turn: int) -> DataFrame:
-        """For each shingle, every document that has it meets one of another group, in each turn another one."""
+        """For each shingle, every document that has it meets the one that shares most of its text, if in another group."""
         first = grouped.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64("name", F.lit(turn)).alias("turn"), "group", "name", "size")).alias("first"))
+            F.min(F.struct((F.col("size") - F.col("reach")).alias("alone"), F.xxhash64("name", F.lit(turn)).alias("turn"),
+                           "group", "name", "size", "reach")).alias("first"))
         return (grouped.join(first, "shingle").where(F.col("group") != F.col("first.group"))
-                .where(similar_size("size", "first.size"))
+                .where(similar_size("size", "first.size") & within_reach("size", "first.size", "reach", "first.reach"))
                 .groupBy("name", "size", F.col("first.group").alias("other"), F.col("first.name").alias("b"),
                          F.col("first.size").alias("size_b"))
                 .agg(F.count(F.lit(1)).alias("n")).where(enough_shared("n", "size", "size_b"))
@@ -201,26 +233,23 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
             sizes = (grouped.select("name", "group").distinct().groupBy("group")
                      .agg(F.ceil(F.count(F.lit(1)) / FIRST_MEMBERS).alias("parts")))
             grouped = grouped.join(sizes, "group").where(F.pmod(F.xxhash64("name"), "parts") == 0).drop("parts")
-        # The matrix: each shingle with the groups whose union holds it, and the sizes of the members that do.
-        matrix = grouped.groupBy("shingle", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-        opened = (grouped.withColumnRenamed("group", "own").join(matrix, "shingle")
-                  .where((F.col("own") != F.col("group")) & (F.col("most") * 100 >= F.col("size") * similarity)
-                         & (F.col("size") * 100 >= F.col("least") * similarity))
-                  .groupBy("name", "size", "group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed))
-        members = grouped.select(F.col("name").alias("b"), F.col("size").alias("size_b"), "group").distinct()
+        opened = (_shared_with_groups(grouped, similarity)
+                  .groupBy("name", "size", "reach", "group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed))
+        members = grouped.select(F.col("name").alias("b"), F.col("size").alias("size_b"), F.col("reach").alias("reach_b"), "group").distinct()
         return (opened.join(members, "group")
-                .where((F.col("name") < F.col("b")) & similar_size("size", "size_b") & enough_shared("n", "size", "size_b"))
+                .where(similar_size("size", "size_b") & within_reach("size", "size_b", "reach", "reach_b") & enough_shared("n", "size", "size_b"))
                 .select(F.col("name").alias("a"), "b"))
 
     steps = [lambda grouped, turn=turn: meet_one(grouped, turn) for turn in range(GROUPING_ROUNDS)]
     steps += [lambda grouped: open_groups(grouped, some=True), lambda grouped: open_groups(grouped, some=False)]
-    links, grouped = None, shared.withColumn("group", F.col("name"))
+    links, grouped = None, shared.withColumns({"group": F.col("name"), "members": F.lit(1).cast("long")})
     for number, step in enumerate(steps):
         found = space.save(f"links{number}", verify(step(grouped)))
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-        grouped = (shared.join(groups.withColumnRenamed("node", "name"), "name", "left")
-                   .select("name", "size", "shingle", F.coalesce("component", "name").alias("group")))
+        sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+        grouped = (shared.join(groups.join(sizes, "component").withColumnRenamed("node", "name"), "name", "left")
+                   .select(*shared.columns, F.coalesce("component", "name").alias("group"), F.coalesce("members", F.lit(1)).alias("members")))
     named = (sets.select("id", "size", "name").join(groups.withColumnRenamed("node", "name"), "name", "left")
              .withColumn("component", F.coalesce("component", "name")))
     smallest = named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("id").alias("component_id"))

@@ -9,7 +9,7 @@ from cdmforge.llm.chat import format_conversations, learned_text, parse_turns
 from cdmforge.llm.decontamination import mark_benchmark_passages
 from cdmforge.llm.embedding_join import link_near_vectors
 from cdmforge.llm.html_text import extract_main_text, page_lines, without_shared_lines
-from cdmforge.llm.jaccard_join import link_similar_documents
+from cdmforge.llm.jaccard_join import _shared_with_groups, link_similar_documents
 from cdmforge.llm.language import fit_language_model, identify_language
 from cdmforge.llm.line_dedup import dedupe_lines
 from cdmforge.llm.mixing import mix_sources
@@ -56,6 +56,25 @@ def test_similar_documents(docs, pairs):
     assert got[8][1] == 5
 
 
+def test_edited_copies_of_one_text_are_linked_like_by_comparing_all(spark):
+    # Made-up copies, with up to a third of their text replaced or cut off.
+    draw, base, copies = random.Random(3), [f"w{i}" for i in range(120)], []
+    for i in range(90):
+        words = list(base)
+        for place in draw.sample(range(len(words)), i % 9):
+            words[place] = f"edit{i}x{place}"
+        copies.append((i, " ".join(words[:len(words) - draw.choice([0, 0, 10, 20, 40])])))
+    got = link_similar_documents(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain.similar_documents(copies)
+
+
+def test_a_large_group_and_heavily_edited_copies_meet_once_each(spark):
+    # One common shingle, held by a group of 100 and by 30 documents that can only link to smaller ones.
+    columns = "name long, size int, shingle long, common boolean, reach long, `group` long, members long"
+    rows = [(i, 100, 7, True, 125, 0, 100) for i in range(100)] + [(i, 105, 7, True, 101, i, 1) for i in range(100, 130)]
+    assert _shared_with_groups(spark.createDataFrame(rows, columns), 80).count() == 30
+
+
 def test_passages(docs):
     got = {r.doc_id: r for r in find_repeated_passages(docs).collect()}
     assert {10, 11, 5, 6, 8} <= set(got) and not {0, 1, 2, 3, 4, 18} & set(got)
