@@ -15,11 +15,11 @@ groups, the members of the smaller one look for the larger one, so a large group
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,6 +36,8 @@ COMMON_WORDS, COMMON_MOST = 4_000_000, 1_000_000
 #: Rounds in which each document meets one member of another group, and members of each group that are compared
 #: before all others. Documents that link early need no further comparisons.
 GROUPING_ROUNDS, FIRST_MEMBERS = 1, 64
+#: Size of the filter that leaves out texts before a join; beyond some 10 million documents it lets more of them pass.
+FILTER_BITS = 1 << 25
 
 
 def _shingles(texts: pa.Array, words_each: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -97,6 +99,34 @@ def _least_common(size: int, similarity: int) -> int:
     return -(-size * similarity // 100)
 
 
+def _probably_in(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows whose first column is in the only column of ``keys``, and few others.
+
+    It needs no shuffle of the rows, so that long texts that a join would drop need not be moved for it.
+    """
+    def places(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    key = keys.columns[0]
+    marked = (keys.select(places(key).alias("place")).groupBy(F.floor(F.col("place") / 8).alias("byte"))
+              .agg(F.bit_or(F.expr("shiftleft(1, cast(place % 8 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    bits[marked["byte"].to_numpy()] = marked["bits"].to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(batch.num_columns - 1).to_numpy()
+            found = shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1
+            yield batch.filter(pa.array(found.astype(bool)))
+
+    def keep_listed(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("place", places(rows.columns[0]))
+        return placed.mapInArrow(keep, placed.schema).drop("place")
+
+    return keep_listed
+
+
 def _shared_with_groups(grouped: DataFrame, similarity: int) -> DataFrame:
     """A row for each shingle that a document shares with the union of a larger group, if it can link to a member at all."""
     # The matrix: each shingle with the groups whose union holds it, and the limits of the members that do.
@@ -169,7 +199,7 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
                         .where(~F.col("common") | (F.col("reach") * 100 >= F.col("size") * similarity)).drop("plain"))
     needed = F.least(F.lit(OVERLAP), F.ceil(F.col("size") * similarity / 100))
     able = shared.groupBy("name", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
-    owners = sets.join(able.select("name"), "name").groupBy("name").agg(F.min("id").alias("id"))
+    owners = space.save("owners", sets.join(able.select("name"), "name").groupBy("name").agg(F.min("id").alias("id")))
 
     def own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows whose text has the named set; another row with the same id may not."""
@@ -177,7 +207,7 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
             names = [_name(own) for _, own in _shingles(batch.column(1), words_each)]
             yield batch.filter(pa.array(np.array(names, dtype=np.int64) == batch.column(0).to_numpy()))
 
-    texts = space.save("texts", rows.join(owners, "id").select("name", "text").mapInArrow(own_texts, "name long, text string"))
+    texts = space.save("texts", _probably_in(owners.select("id"))(rows).join(owners, "id").select("name", "text").mapInArrow(own_texts, "name long, text string"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose whole texts are similar enough."""
@@ -190,8 +220,9 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
                     keep.append(100 * both >= similarity * (len(a) + len(b) - both))
                 yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-        return (pairs.join(texts.select(F.col("name").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
+        needed_texts = _probably_in(pairs.select("a").union(pairs.select("b")))(texts)
+        return (pairs.join(needed_texts.select(F.col("name").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(needed_texts.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
     def similar_size(a: str, b: str):
@@ -244,7 +275,7 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
     steps += [lambda grouped: open_groups(grouped, some=True), lambda grouped: open_groups(grouped, some=False)]
     links, grouped = None, shared.withColumns({"group": F.col("name"), "members": F.lit(1).cast("long")})
     for number, step in enumerate(steps):
-        found = space.save(f"links{number}", verify(step(grouped)))
+        found = space.save(f"links{number}", verify(space.save(f"pairs{number}", step(grouped))))
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))

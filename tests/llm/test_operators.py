@@ -9,7 +9,7 @@ from cdmforge.llm.chat import format_conversations, learned_text, parse_turns
 from cdmforge.llm.decontamination import mark_benchmark_passages
 from cdmforge.llm.embedding_join import link_near_vectors
 from cdmforge.llm.html_text import extract_main_text, page_lines, without_shared_lines
-from cdmforge.llm.jaccard_join import _shared_with_groups, link_similar_documents
+from cdmforge.llm.jaccard_join import _probably_in, _shared_with_groups, link_similar_documents
 from cdmforge.llm.language import fit_language_model, identify_language
 from cdmforge.llm.line_dedup import dedupe_lines
 from cdmforge.llm.mixing import mix_sources
@@ -75,6 +75,12 @@ def test_a_large_group_and_heavily_edited_copies_meet_once_each(spark):
     assert _shared_with_groups(spark.createDataFrame(rows, columns), 80).count() == 30
 
 
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows = spark.range(20_000).selectExpr("id", "cast(id as string) text")
+    kept = {r.id for r in _probably_in(spark.range(0, 20_000, 100))(rows).collect()}
+    assert set(range(0, 20_000, 100)) <= kept and len(kept) < 220
+
+
 def test_passages(docs):
     got = {r.doc_id: r for r in find_repeated_passages(docs).collect()}
     assert {10, 11, 5, 6, 8} <= set(got) and not {0, 1, 2, 3, 4, 18} & set(got)
