@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 from cdmforge.llm.components import connected_components
 from cdmforge.llm.words import NOT_SPACE, grams, hashed_words
 from cdmforge.llm.workspace import Workspace
+from cdmforge.operators.dedupe import likely_in
 
 #: Rare shingles that two similar documents must share, and so must a document and the union of a group.
 OVERLAP = 3
@@ -171,13 +172,15 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
     able = shared.groupBy("name", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
     owners = sets.join(able.select("name"), "name").groupBy("name").agg(F.min("id").alias("id"))
 
-    def own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows whose text has the named set; another row with the same id may not."""
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text with the name of its set."""
         for batch in batches:
-            names = [_name(own) for _, own in _shingles(batch.column(1), words_each)]
-            yield batch.filter(pa.array(np.array(names, dtype=np.int64) == batch.column(0).to_numpy()))
+            names = [_name(own) for _, own in _shingles(batch.column(0), words_each)]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), batch.column(0)], ["name", "text"])
 
-    texts = space.save("texts", rows.join(owners, "id").select("name", "text").mapInArrow(own_texts, "name long, text string"))
+    # A few other texts come along. No pair names them, or they have the same set as one that is named.
+    texts = space.save("texts", likely_in(rows.where(F.col("id").isNotNull()), "id", owners.select("id")).select("text")
+                       .mapInArrow(named, "name long, text string"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose whole texts are similar enough."""
@@ -190,8 +193,9 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
                     keep.append(100 * both >= similarity * (len(a) + len(b) - both))
                 yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-        return (pairs.join(texts.select(F.col("name").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
+        paired = likely_in(texts, "name", pairs.select("a").union(pairs.select("b"))).dropDuplicates(["name"])
+        return (pairs.join(paired.select(F.col("name").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(paired.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
     def similar_size(a: str, b: str):
@@ -244,7 +248,7 @@ def link_similar_documents(docs: DataFrame, similarity: int = 80, words_each: in
     steps += [lambda grouped: open_groups(grouped, some=True), lambda grouped: open_groups(grouped, some=False)]
     links, grouped = None, shared.withColumns({"group": F.col("name"), "members": F.lit(1).cast("long")})
     for number, step in enumerate(steps):
-        found = space.save(f"links{number}", verify(step(grouped)))
+        found = space.save(f"links{number}", verify(space.save(f"pairs{number}", step(grouped))))
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))

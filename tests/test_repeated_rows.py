@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from cdmforge.operators.dedupe import dedupe_wide_rows, duplicate_rows, split_repeated, stored_row_counts
+from cdmforge.operators.dedupe import dedupe_wide_rows, duplicate_rows, likely_in, split_repeated, stored_row_counts
 from cdmforge.plans.quality import natural_key_collisions
 
 from .test_plans import plan_of
@@ -27,3 +27,11 @@ def test_only_shared_keys_are_compared_as_text(spark):
     found = natural_key_collisions({"lab": (df, "k")})
     assert {tuple(r) for r in found.collect()} == {("lab", "a", 2), ("lab", "", 2), ("lab", None, 2)}
     assert "_marks" in plan_of(found)
+
+
+def test_rows_without_a_partner_are_left_out_without_a_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("id", "cast(id as string) text")
+    found = likely_in(rows, "id", spark.range(0, 20_000, 100))
+    kept = {r.id for r in found.collect()}
+    assert set(range(0, 20_000, 100)) <= kept and len(kept) < 220
+    assert found.columns == rows.columns
